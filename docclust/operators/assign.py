@@ -107,20 +107,15 @@ def assign_clusters(
     return vectors.select(id_col, *keep, best.alias("__b")).select(id_col, *keep, "__b.cluster_id", "__b.distance")
 
 
-def assignment_margins(vectors: DataFrame, centroids: DataFrame, assignments: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
+def assignment_margins(members: DataFrame, centroids: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
     """Distance to the assigned centroid (``best``) and to the nearest other one (``second``).
 
-    ``assignments`` (``<id_col>, cluster_id, distance``) must be row-aligned
-    with ``vectors`` through a shared row key; here both are scored in one
-    pass from the vectors and the assigned cluster id carried along.
+    ``members`` holds ``<id_col>, cluster_id`` and the vector; ``centroids``
+    are the ones the assignment used. ``margin = second - best``; both are
+    null when undefined, and ``second`` only counts defined distances.
     """
-    rows = _centroid_rows(centroids)
-    lit = _literal(rows)
-    f = F.col(features_col).cast("array<double>")
-    scored = assignments.select(id_col, "cluster_id", f.alias("__f")) if features_col in assignments.columns else None
-    if scored is None:
-        raise ValueError("assignments must carry the vectors' features")
-    scored = scored.withColumn("__fn", norm("__f"))
+    lit = _literal(_centroid_rows(centroids))
+    scored = members.select(id_col, "cluster_id", F.col(features_col).cast("array<double>").alias("__f")).withColumn("__fn", norm("__f"))
     dists = F.transform(lit, lambda c: F.struct(c["cluster_id"].alias("cid"), _distance(F.col("__f"), F.col("__fn"), c).alias("d")))
     mine = F.filter(F.col("__d"), lambda x: x["cid"] == F.col("cluster_id"))
     others = F.filter(F.col("__d"), lambda x: (x["cid"] != F.col("cluster_id")) & x["d"].isNotNull())

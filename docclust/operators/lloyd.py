@@ -162,6 +162,15 @@ class KMeansResult:
             F.broadcast(self.centroids), ["run_id", "cluster_id"], "left"
         )
 
+    def score(self, df: DataFrame, keep: tuple[str, ...] = (), group_col: str | None = None) -> DataFrame:
+        """Assign any rows carrying ``features`` with the fitted centroids (no refit).
+
+        Returns ``run_id``, the ``keep`` columns, ``cluster_id`` and
+        ``distance``; the same vector always gets the same cluster as in the
+        fit's last assignment.
+        """
+        return assign_dataframe(df, self._model, None, self.features_col, group_col, keep_cols=tuple(keep))
+
     def unpersist(self) -> None:
         self.data.unpersist()
 
@@ -221,12 +230,16 @@ def _step(data: DataFrame, model: list[dict], dim: int, features_col: str, group
 def assign_dataframe(
     data: DataFrame,
     model: list[dict],
-    id_col: str,
+    id_col: str | None,
     features_col: str,
     group_col: str | None,
     keep_features: bool = False,
+    keep_cols: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """One row per vector and run: ``run_id, <id_col>, cluster_id, distance`` (lazy)."""
+    """One row per vector and run: ``run_id, <id_col>, cluster_id, distance`` (lazy).
+
+    ``keep_cols`` replaces ``id_col`` by any list of carried columns.
+    """
     dim = int(model[0]["C"].shape[1]) if model else 0
     out_type = "array<struct<run_id:bigint,cluster_id:int,distance:double>>"
 
@@ -244,8 +257,9 @@ def assign_dataframe(
             return kernel.assign_all(features, None, model, dim)
 
         pairs = nearest_all(F.col(features_col))
+    carried = list(keep_cols) if keep_cols is not None else [id_col]
     extra = [features_col] if keep_features else []
-    return data.select(id_col, *extra, F.inline(pairs)).select("run_id", id_col, "cluster_id", "distance", *extra)
+    return data.select(*carried, *extra, F.inline(pairs)).select("run_id", *carried, "cluster_id", "distance", *extra)
 
 
 def _prepare(vectors: DataFrame, id_col: str, features_col: str, group_col: str | None, persist: bool) -> DataFrame:

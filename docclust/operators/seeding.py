@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 BROADCAST_SEED_LIMIT = 1_000_000
 
 
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_SEED_LIMIT) -> DataFrame:
+def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_SEED_LIMIT) -> DataFrame:
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 
@@ -24,7 +24,7 @@ def seed_lenient(vectors: DataFrame, seed_ids: DataFrame, id_col: str = "id", fe
     from 0. Fails when nothing matches.
     """
     lines = seed_ids.select(F.col("id").alias("__seed")).distinct()
-    matched = vectors.join(_maybe_broadcast(lines), F.col(id_col) == F.col("__seed"), "left_semi").select(
+    matched = vectors.join(maybe_broadcast(lines), F.col(id_col) == F.col("__seed"), "left_semi").select(
         id_col, F.col(features_col).cast("array<double>").alias("centroid")
     )
     rows = matched.orderBy(id_col, "centroid").collect()
@@ -44,7 +44,7 @@ def seed_strict(unique_vectors: DataFrame, runs: DataFrame, id_col: str = "id",
     wanted = runs.select("run_id", F.posexplode("seed_ids").alias("cluster_id", "__seed"))
     wanted = wanted.select("run_id", F.col("cluster_id").cast("int"), "__seed")
     ids = wanted.select("__seed").distinct()
-    found = unique_vectors.join(_maybe_broadcast(ids), F.col(id_col) == F.col("__seed"), "left_semi").select(
+    found = unique_vectors.join(maybe_broadcast(ids), F.col(id_col) == F.col("__seed"), "left_semi").select(
         F.col(id_col).alias("__seed"), F.col(features_col).cast("array<double>").alias("centroid")
     )
     joined = wanted.join(found, "__seed", "left").select("run_id", "cluster_id", F.col("__seed").alias(id_col), "centroid")
