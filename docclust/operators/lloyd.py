@@ -197,7 +197,13 @@ def _live_model(runs: list[RunState], tie_break: str) -> list[dict]:
     return model
 
 
-def _step(data: DataFrame, model: list[dict], dim: int, features_col: str, group_col: str | None) -> dict:
+# Per-partition partial sums are collected straight to the driver while
+# partitions x clusters x coordinates stays under this many numbers (a few
+# tens of MB); above it they are summed by a Spark aggregation first.
+DIRECT_COLLECT_NUMBERS = 4_000_000
+
+
+def _step(data: DataFrame, model: list[dict], dim: int, features_col: str, group_col: str | None, partitions: int) -> dict:
     cols = [features_col] + ([group_col] if group_col else [])
     schema = "run_id long, cluster_id int, chunk int, n long, sse double, n_undefined long, sums array<double>"
 
@@ -206,24 +212,31 @@ def _step(data: DataFrame, model: list[dict], dim: int, features_col: str, group
 
     parts = data.select(*cols).mapInArrow(fold, schema)
     width = min(kernel.SUM_CHUNK, max(dim, 1))
-    agg = parts.groupBy("run_id", "cluster_id", "chunk").agg(
-        F.sum("n").alias("n"),
-        F.sum("sse").alias("sse"),
-        F.sum("n_undefined").alias("n_undefined"),
-        *[F.sum(F.get(F.col("sums"), j)).alias(f"s{j}") for j in range(width)],
-    )
+    chunks = -(-max(dim, 1) // kernel.SUM_CHUNK)
+    clusters = sum(len(run["ids"]) for run in model)
+    if partitions * clusters * chunks * kernel.SUM_CHUNK <= DIRECT_COLLECT_NUMBERS:
+        rows = [(r["run_id"], r["cluster_id"], r["chunk"], r["n"], r["sse"], r["n_undefined"], r["sums"]) for r in parts.collect()]
+    else:
+        agg = parts.groupBy("run_id", "cluster_id", "chunk").agg(
+            F.sum("n").alias("n"),
+            F.sum("sse").alias("sse"),
+            F.sum("n_undefined").alias("n_undefined"),
+            *[F.sum(F.get(F.col("sums"), j)).alias(f"s{j}") for j in range(width)],
+        )
+        rows = [
+            (r["run_id"], r["cluster_id"], r["chunk"], r["n"], r["sse"], r["n_undefined"], [r[f"s{j}"] for j in range(width)])
+            for r in agg.collect()
+        ]
     out: dict = {}
-    for r in agg.collect():
-        key = (int(r["run_id"]), int(r["cluster_id"]))
+    for run_id, cluster_id, chunk, n, sse, n_undefined, sums in rows:
+        key = (int(run_id), int(cluster_id))
         entry = out.setdefault(key, {"n": 0, "sse": 0.0, "n_undefined": 0, "sums": np.zeros(dim)})
-        entry["n"] += int(r["n"])
-        entry["sse"] += float(r["sse"])
-        entry["n_undefined"] += int(r["n_undefined"])
-        c0 = int(r["chunk"]) * kernel.SUM_CHUNK
-        for j in range(width):
-            if c0 + j < dim:
-                v = r[f"s{j}"]
-                entry["sums"][c0 + j] = 0.0 if v is None else float(v)
+        entry["n"] += int(n)
+        entry["sse"] += float(sse)
+        entry["n_undefined"] += int(n_undefined)
+        c0 = int(chunk) * kernel.SUM_CHUNK
+        for j, v in enumerate(sums[: max(0, min(width, dim - c0))]):
+            entry["sums"][c0 + j] += 0.0 if v is None else float(v)
     return out
 
 
@@ -364,13 +377,14 @@ def kmeans(
     if persist and restored is None:
         data.count()
     steps_here = 0
+    partitions = data.rdd.getNumPartitions()
     while True:
         active = [r for r in states if not r.done]
         if not active or (pause_after is not None and steps_here >= pause_after):
             break
         t0 = time.perf_counter()
         model = _live_model(active, tie_break)
-        stats = _step(data, model, dim, features_col, group_col)
+        stats = _step(data, model, dim, features_col, group_col, partitions)
         seconds = time.perf_counter() - t0
         steps_here += 1
         for run in active:
