@@ -6,8 +6,6 @@ Parquet tables and compares with the Spark query of the same name.
 
 from __future__ import annotations
 
-from docclust.functions.text import ENGLISH_STOP_WORDS
-
 _STEM = "split_part(regexp_replace(file_name, '^.*/', ''), '.', 1)"
 _ID = f"concat_ws('--', {_STEM}, coalesce(post_id, ''), coalesce(post_type, ''))"
 
@@ -60,9 +58,64 @@ SELECT v.id, s.cluster_id,
 FROM archived_vectors v CROSS JOIN seeds s
 """
 
-CLUSTERING_SSE_INPUT_NOTE = "assignment-based queries are compared in tests against the Spark SQL operators"
+_SEEDS = """
+  SELECT CAST(row_number() OVER (ORDER BY v.id, v.features) - 1 AS INTEGER) AS cluster_id, v.features AS c
+  FROM archived_vectors v JOIN (SELECT DISTINCT line FROM center_lists WHERE list_name = 'archive_centers.txt') s ON v.id = s.line
+"""
+
+_DIST = """
+  CASE WHEN sqrt(list_dot_product(v.features, v.features)) * sqrt(list_dot_product(s.c, s.c)) = 0 THEN NULL
+       ELSE 1 - list_dot_product(v.features, s.c) / (sqrt(list_dot_product(v.features, v.features)) * sqrt(list_dot_product(s.c, s.c))) END
+"""
+
+ASSIGN_FIRST_TIE = f"""
+WITH seeds AS ({_SEEDS}),
+live AS (SELECT min(cluster_id) AS cluster_id, c FROM seeds GROUP BY c),
+av AS (SELECT row_number() OVER () AS rid, * FROM archived_vectors),
+d AS (SELECT v.rid, v.id, s.cluster_id, {_DIST} AS distance FROM av v CROSS JOIN live s)
+SELECT id, cluster_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY rid ORDER BY distance IS NULL, distance, cluster_id) AS rk FROM d
+) WHERE rk = 1
+"""
+
+ASSIGN_LAST_TIE = f"""
+WITH seeds AS ({_SEEDS}),
+live AS (SELECT max(cluster_id) AS cluster_id, c FROM seeds GROUP BY c),
+av AS (SELECT row_number() OVER () AS rid, * FROM archived_vectors),
+d AS (SELECT v.rid, v.id, s.cluster_id, {_DIST} AS distance FROM av v CROSS JOIN live s)
+SELECT id, cluster_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY rid ORDER BY distance IS NULL, distance,
+                                CASE WHEN distance IS NULL THEN cluster_id ELSE -cluster_id END) AS rk FROM d
+) WHERE rk = 1
+"""
+
+CLUSTER_MEMBERS = f"""
+WITH a AS ({ASSIGN_FIRST_TIE})
+SELECT cluster_id, count(*) AS n_members, list_sort(list(id)) AS member_ids FROM a GROUP BY cluster_id
+"""
+
+CLUSTERING_SSE = f"""
+WITH a AS ({ASSIGN_FIRST_TIE})
+SELECT CAST(0 AS BIGINT) AS run_id, count(*) AS n_docs, coalesce(sum(distance * distance), 0.0) AS sse,
+       count(*) - count(distance) AS n_undefined
+FROM a
+"""
 
-STOP_WORD_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+READ_RUN_SPECS = """
+WITH parsed AS (
+  SELECT file_name, line_no - 1 AS run_id,
+         regexp_replace(split_part(line, '|', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS k_text,
+         CASE WHEN contains(line, '|') THEN string_split(line, '|')[-1] ELSE '' END AS ids_text
+  FROM run_specs
+), typed AS (
+  SELECT file_name, run_id,
+         CASE WHEN regexp_full_match(k_text, '[+-]?[0-9]+') THEN TRY_CAST(k_text AS INTEGER) END AS k,
+         list_filter(list_transform(string_split(ids_text, ','), lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), lambda x: x <> '') AS seed_ids
+  FROM parsed
+)
+SELECT file_name, run_id, k, seed_ids FROM typed
+WHERE file_name NOT IN (SELECT file_name FROM typed WHERE k IS NULL)
+"""
 
 ORACLES = {
     "doc_ids": DOC_IDS,
@@ -72,4 +125,9 @@ ORACLES = {
     "center_list_audit": CENTER_LIST_AUDIT,
     "seed_lenient": SEED_LENIENT,
     "cosine_distances": COSINE_DISTANCES,
+    "assign_first_tie": ASSIGN_FIRST_TIE,
+    "assign_last_tie": ASSIGN_LAST_TIE,
+    "cluster_members": CLUSTER_MEMBERS,
+    "clustering_sse": CLUSTERING_SSE,
+    "read_run_specs": READ_RUN_SPECS,
 }

@@ -102,7 +102,7 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     Line numbers come from each file's own text, so a file is read by one
     task here; for dumps too large for that, store them as a line table.
     """
-    files = spark.read.option("wholetext", "true").option("lineSep", "\n").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), "([^/]*)$", 1).alias("__path"), "value"
     )
     lines = files.select(F.url_decode(F.regexp_replace("__path", "\\+", "%2B")).alias("file_name"), F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))

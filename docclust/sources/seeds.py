@@ -19,7 +19,7 @@ def read_text_lines(spark: SparkSession, path: str, name_col: str = "file_name")
     A file's final newline does not make an extra empty line. Meant for seed
     and run files, which are small; each file is read whole by one task.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.url_decode(F.regexp_replace(F.regexp_extract(F.input_file_name(), "([^/]*)$", 1), "\\+", "%2B")).alias(name_col),
         "value",
     )
