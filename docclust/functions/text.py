@@ -67,19 +67,30 @@ def strip_tags(body: str | Column) -> Column:
     return F.regexp_replace(F.coalesce(_col(body), F.lit("")), "<.*?>", "")
 
 
+def split_tokens(content: str | Column) -> Column:
+    """Lower-case and split at every white-space character, trailing separators removed first.
+
+    This is the costly part of :func:`tokenize`; it gives [''] for both ''
+    and a string of separators only, which :func:`fix_blank_tokens` tells apart.
+    """
+    text = F.lower(F.coalesce(_col(content), F.lit("")))
+    return F.split(F.regexp_replace(text, _SEPARATORS + "+\\z", ""), _SEPARATORS, -1)
+
+
+def fix_blank_tokens(split: str | Column, content: str | Column) -> Column:
+    """[] for a non-empty string of separators only; every other split unchanged."""
+    t = _col(split)
+    blank = (F.length(F.coalesce(_col(content), F.lit(""))) > 0) & (F.size(t) == 1) & (t[0] == "")
+    return F.when(blank, F.array().cast("array<string>")).otherwise(t)
+
+
 def tokenize(content: str | Column) -> Column:
     """Lower-case and split at every single white-space character.
 
     Leading and repeated separators make empty tokens, trailing ones are
     dropped; '' gives [''] and a string of separators only gives [].
     """
-    text = F.lower(F.coalesce(_col(content), F.lit("")))
-    trimmed = F.regexp_replace(text, _SEPARATORS + "+\\z", "")
-    return (
-        F.when(text == "", F.array(F.lit("")))
-        .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, _SEPARATORS, -1))
-    )
+    return fix_blank_tokens(split_tokens(content), content)
 
 
 def remove_stop_words(tokens: str | Column, stop_words: list[str] | None = None) -> Column:

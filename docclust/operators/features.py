@@ -30,8 +30,14 @@ IDF_SCHEMA = T.StructType(
 
 
 def with_tokens(df: DataFrame, content_col: str = "content", tokens_col: str = "tokens") -> DataFrame:
-    """Add the lower-cased token list of ``content_col``."""
-    return df.withColumn(tokens_col, tf.tokenize(content_col))
+    """Add the lower-cased token list of ``content_col``.
+
+    The split is its own projection, so the optimizer keeps it apart (it is
+    not cheap to repeat) and whole-stage code generation evaluates it once.
+    """
+    split = f"__{tokens_col}_split"
+    out = df.withColumn(split, tf.split_tokens(content_col))
+    return out.withColumn(tokens_col, tf.fix_blank_tokens(split, content_col)).drop(split)
 
 
 def with_words(df: DataFrame, tokens_col: str = "tokens", words_col: str = "words", stop_words: list[str] | None = None) -> DataFrame:

@@ -12,9 +12,28 @@ from docclust.sources import posts as src
 from docclust.sources import seeds as seed_src
 
 
+# Inputs planned below this size are spread over all cores after the scan: a
+# small file may hold a single row group, which the scan cannot split.
+# Larger inputs keep the scan's own splits, so nothing big is reshuffled.
+SPREAD_BELOW_BYTES = 1 << 30
+
+
+def planned_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_small(df: DataFrame, limit: int = SPREAD_BELOW_BYTES) -> DataFrame:
+    """Round-robin ``df`` over ``defaultParallelism`` partitions when it is small."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if parallelism > 1 and planned_bytes(df) < limit:
+        return df.repartition(parallelism)
+    return df
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as Parquet under ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """The table ``name`` stored as Parquet under ``tables_dir`` (small tables spread over all cores)."""
+    return spread_small(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def post_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
