@@ -275,18 +275,30 @@ def assign_dataframe(
     return data.select(*carried, *extra, F.inline(pairs)).select("run_id", *carried, "cluster_id", "distance", *extra)
 
 
-def _prepare(vectors: DataFrame, id_col: str, features_col: str, group_col: str | None, persist: bool) -> DataFrame:
+def prepare_vectors(vectors: DataFrame, id_col: str = "id", features_col: str = "features", group_col: str | None = None) -> DataFrame:
+    """Cache the columns the loop reads (features as doubles), spread over the cores, and materialize them.
+
+    Seed lookups and every iteration then read the cached vectors instead of
+    recomputing them. Lost cache blocks are rebuilt from lineage.
+    """
+    if vectors.is_cached:
+        return vectors
     cols = [id_col, features_col] + ([group_col] if group_col else [])
     data = vectors.select(*cols).withColumn(features_col, F.col(features_col).cast("array<double>"))
-    spark = vectors.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
+    parallelism = vectors.sparkSession.sparkContext.defaultParallelism
     if data.rdd.getNumPartitions() < parallelism:
         data = data.repartition(parallelism)
-    if persist:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()
     return data
 
 
+def _prepare(vectors: DataFrame, id_col: str, features_col: str, group_col: str | None, persist: bool) -> DataFrame:
+    if not persist or vectors.is_cached:
+        return vectors
+    return prepare_vectors(vectors, id_col, features_col, group_col)
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -374,8 +386,6 @@ def kmeans(
 
     dim = int(states[0].C.shape[1])
     tol_value = default_tol(dim) if tol is None else float(tol)
-    if persist and restored is None:
-        data.count()
     steps_here = 0
     partitions = data.rdd.getNumPartitions()
     while True:

@@ -75,6 +75,11 @@ def run_file(spark: SparkSession, tables_dir: str, file_name: str) -> DataFrame:
     return seed_src.single_run_file(runs, failures, file_name)
 
 
+def cached(vectors: DataFrame, id_col: str = "id") -> DataFrame:
+    """Vectors cached once for seeding and fitting."""
+    return lloyd.prepare_vectors(vectors, id_col)
+
+
 def first_rows_seeds(vectors: DataFrame, id_col: str, n: int) -> DataFrame:
     """Seeds from the rows whose numeric id is 0 to n - 1, numbered by ascending id."""
     ids = vectors.sparkSession.range(n).select(F.col("id").alias("id"))
@@ -84,12 +89,13 @@ def first_rows_seeds(vectors: DataFrame, id_col: str, n: int) -> DataFrame:
 def post_fit(spark: SparkSession, tables_dir: str, list_name: str = "centers.txt", num_features: int = 50) -> tuple[lloyd.KMeansResult, feat.FeatureModel]:
     """The single fit of the post corpus from a seed list (ties to the highest id, 100 iterations)."""
     vectors, model = post_vectors(spark, tables_dir, num_features)
+    vectors = cached(vectors)
     seeds = seed_lenient(vectors, center_list(spark, tables_dir, list_name))
     return lloyd.kmeans_fit(vectors, seeds, max_iter=100, tie_break="last"), model
 
 
 def archive_fit(spark: SparkSession, tables_dir: str, list_name: str = "archive_centers.txt", **kw) -> lloyd.KMeansResult:
     """The single fit of the archived vectors from a seed list."""
-    vectors = archive_vectors(spark, tables_dir)
+    vectors = cached(archive_vectors(spark, tables_dir))
     seeds = seed_lenient(vectors, center_list(spark, tables_dir, list_name))
     return lloyd.kmeans_fit(vectors, seeds, **kw)

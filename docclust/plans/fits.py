@@ -12,6 +12,7 @@ from docclust.operators.seeding import seed_lenient
 from docclust.operators.sweep import kmeans_sweep, labelled_assignments
 from docclust.plans.common import (
     archive_fit,
+    cached,
     archive_vectors,
     center_list,
     document_vectors,
@@ -34,14 +35,14 @@ def _sizes(result: lloyd.KMeansResult) -> DataFrame:
 
 def flagship_cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents belong together: cluster sizes of a six-seed fit over the documents."""
-    vectors, _ = document_vectors(spark, tables_dir)
+    vectors = cached(document_vectors(spark, tables_dir)[0], "doc_id")
     result = lloyd.kmeans_fit(vectors, first_rows_seeds(vectors, "doc_id", 6), id_col="doc_id")
     return _sizes(result)
 
 
 def kmeans_fit_documents_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents fit stopped by a five-iteration cap, with the run's SSE on each row."""
-    vectors, _ = document_vectors(spark, tables_dir)
+    vectors = cached(document_vectors(spark, tables_dir)[0], "doc_id")
     result = lloyd.kmeans_fit(vectors, first_rows_seeds(vectors, "doc_id", 6), id_col="doc_id", max_iter=5)
     sse = float(result.runs[0].sse)
     return _sizes(result).withColumn("sse", F.lit(sse))
@@ -54,7 +55,7 @@ def kmeans_fit_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_fit_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single fit of the shared embeddings from the rows with vec_id 0 to 5."""
-    vectors = embedding_vectors(spark, tables_dir)
+    vectors = cached(embedding_vectors(spark, tables_dir), "vec_id")
     result = lloyd.kmeans_fit(vectors, first_rows_seeds(vectors, "vec_id", 6), id_col="vec_id")
     return result.assignments.select("vec_id", "cluster_id", "distance")
 
@@ -81,7 +82,7 @@ def kmeans_sweep_archive(spark: SparkSession, tables_dir: str, seed: int = 0) ->
 
 def _seeded_embedding_sweep(spark: SparkSession, tables_dir: str, runs: list[tuple[int, int, list[int]]]) -> lloyd.KMeansResult:
     """Runs seeded by listed vec_ids (missing ones skipped), cluster ids by position."""
-    vectors = embedding_vectors(spark, tables_dir)
+    vectors = cached(embedding_vectors(spark, tables_dir), "vec_id")
     wanted = spark.createDataFrame(
         [(run_id, pos, vid) for run_id, _, ids in runs for pos, vid in enumerate(ids)], "run_id bigint, pos int, vec_id bigint"
     )

@@ -62,7 +62,7 @@ def single_fit_rows(docs: DataFrame, seed_ids: DataFrame, output_dir: str, num_f
     """
     spark = docs.sparkSession
     sinks.require_new(spark, output_dir)
-    vectors, _ = feat.vectorize(docs, "content", num_features)
+    vectors = lloyd.prepare_vectors(feat.vectorize(docs, "content", num_features)[0])
     result = lloyd.kmeans_fit(vectors, seed_lenient(vectors, seed_ids), max_iter=max_iter, tie_break="last")
     records = result.with_features().select("cluster_id", "centroid", "id", "features", "distance")
     sinks.write_clusters(records, output_dir)
