@@ -149,14 +149,31 @@ def vectorize(
     content_col: str = "content",
     num_features: int = 50,
     hasher: str = "sql",
+    cache: bool = False,
 ) -> tuple[DataFrame, FeatureModel]:
     """The whole chain: tokens, stop words, counts, weights fitted on all rows, TF-IDF.
 
-    Returns the lazy vectors (every column of ``docs`` but the content, plus
-    ``features``) and the fitted model. The fit is one aggregation job.
+    Returns the vectors (every column of ``docs`` but the content, plus
+    ``features``) and the fitted model. Without ``cache`` the vectors are
+    lazy and the text is tokenized once for the fit and again when the
+    vectors are used. With ``cache`` the term counts are cached while the
+    weights are fitted, the vectors are cached from them, and the counts
+    are released: the text is read and tokenized once.
     """
-    model = fit_features(docs, content_col, num_features, hasher)
-    return model.transform(docs, content_col), model
+    if not cache:
+        model = fit_features(docs, content_col, num_features, hasher)
+        return model.transform(docs, content_col), model
+    from pyspark import StorageLevel
+
+    keep = [c for c in docs.columns if c != content_col]
+    words = with_words(with_tokens(docs, content_col))
+    counts = hashing_tf(words, num_features=num_features, hasher=hasher).select(*keep, "counts").persist(StorageLevel.MEMORY_AND_DISK)
+    idf = fit_idf(counts, num_features=num_features)
+    model = FeatureModel(num_features, hasher, idf_weights(idf), idf)
+    vectors = apply_idf(counts, model.weights).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    vectors.count()
+    counts.unpersist()
+    return vectors, model
 
 
 def token_statistics(words_df: DataFrame, words_col: str = "words", num_features: int = 50) -> DataFrame:

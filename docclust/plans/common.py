@@ -41,15 +41,15 @@ def post_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.posts_as_docs(table(spark, tables_dir, "post_rows"))
 
 
-def post_vectors(spark: SparkSession, tables_dir: str, num_features: int = 50) -> tuple[DataFrame, feat.FeatureModel]:
-    """TF-IDF vectors of every post row, weights fitted over all rows."""
-    return feat.vectorize(post_docs(spark, tables_dir), "content", num_features)
+def post_vectors(spark: SparkSession, tables_dir: str, num_features: int = 50, cache: bool = True) -> tuple[DataFrame, feat.FeatureModel]:
+    """TF-IDF vectors of every post row, weights fitted over all rows (cached unless asked not to)."""
+    return feat.vectorize(post_docs(spark, tables_dir), "content", num_features, cache=cache)
 
 
-def document_vectors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, feat.FeatureModel]:
+def document_vectors(spark: SparkSession, tables_dir: str, cache: bool = True) -> tuple[DataFrame, feat.FeatureModel]:
     """TF-IDF vectors of the shared documents table (text used as is)."""
     docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("content"))
-    return feat.vectorize(docs, "content")
+    return feat.vectorize(docs, "content", cache=cache)
 
 
 def embedding_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

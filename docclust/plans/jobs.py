@@ -62,7 +62,7 @@ def single_fit_rows(docs: DataFrame, seed_ids: DataFrame, output_dir: str, num_f
     """
     spark = docs.sparkSession
     sinks.require_new(spark, output_dir)
-    vectors = lloyd.prepare_vectors(feat.vectorize(docs, "content", num_features)[0])
+    vectors = lloyd.prepare_vectors(feat.vectorize(docs, "content", num_features, cache=True)[0])
     result = lloyd.kmeans_fit(vectors, seed_lenient(vectors, seed_ids), max_iter=max_iter, tie_break="last")
     records = result.with_features().select("cluster_id", "centroid", "id", "features", "distance")
     sinks.write_clusters(records, output_dir)
@@ -81,7 +81,7 @@ def sweep_rows(docs: DataFrame, runs: DataFrame, output_dir: str, seed: int = 0,
     """Vectorize ``docs`` (weights from every row), keep one row per id, fit every run, write the report."""
     spark = docs.sparkSession
     sinks.require_new(spark, output_dir)
-    vectors, _ = feat.vectorize(docs, "content", num_features)
+    vectors, _ = feat.vectorize(docs, "content", num_features, cache=True)
     result = kmeans_sweep(vectors, runs, seed=seed, max_iter=max_iter, tie_break="first")
     report = sweep_report(result)
     sinks.write_sweep_report(report, output_dir)

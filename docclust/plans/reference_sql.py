@@ -20,6 +20,12 @@ SELECT {_ID} AS id,
 FROM post_rows
 """
 
+EXACT_DUPLICATE_CONTENTS = f"""
+WITH pairs AS (SELECT DISTINCT content, id FROM ({STRIP_TAGS})),
+groups AS (SELECT content, min(id) AS group_id, count(*) AS group_size FROM pairs GROUP BY content HAVING count(*) >= 2)
+SELECT p.id, g.group_id, g.group_size FROM pairs p JOIN groups g ON p.content = g.content
+"""
+
 READ_SEED_IDS = """
 SELECT DISTINCT list_name, line AS id FROM center_lists
 """
@@ -122,6 +128,7 @@ ORACLES = {
     "strip_tags": STRIP_TAGS,
     "read_seed_ids": READ_SEED_IDS,
     "duplicate_doc_ids": DUPLICATE_DOC_IDS,
+    "exact_duplicate_contents": EXACT_DUPLICATE_CONTENTS,
     "center_list_audit": CENTER_LIST_AUDIT,
     "seed_lenient": SEED_LENIENT,
     "cosine_distances": COSINE_DISTANCES,

@@ -65,17 +65,17 @@ def apply_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vectorize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole chain from dump rows to 50-bucket TF-IDF vectors."""
-    return post_vectors(spark, tables_dir)[0]
+    return post_vectors(spark, tables_dir, cache=False)[0]
 
 
 def vectorize_posts_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chain with 1024 buckets."""
-    return post_vectors(spark, tables_dir, 1024)[0]
+    return post_vectors(spark, tables_dir, 1024, cache=False)[0]
 
 
 def vectorize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chain over the shared documents table (text already clean)."""
-    return document_vectors(spark, tables_dir)[0]
+    return document_vectors(spark, tables_dir, cache=False)[0]
 
 
 def token_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,13 +103,24 @@ def undefined_distance_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _digest(c):
+    """SHA-256 of the UTF-8 text: equal digests stand for equal texts (a collision needs about 2^128 texts)."""
+    return F.sha2(c, 256)
+
+
 def duplicate_doc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids held by more than one dump row, with file and body variety."""
-    posts = table(spark, tables_dir, "post_rows").select(tf.doc_id("file_name", "post_id", "post_type").alias("id"), "file_name", "body")
+    """Ids held by more than one dump row, with file and body variety.
+
+    Bodies are compared by digest, so the shuffle carries 32 bytes per row
+    instead of the text.
+    """
+    posts = table(spark, tables_dir, "post_rows").select(
+        tf.doc_id("file_name", "post_id", "post_type").alias("id"), "file_name", _digest(F.col("body")).alias("body_key")
+    )
     per_id = posts.groupBy("id").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("file_name").alias("n_files"),
-        (F.count_distinct("body") + F.max(F.col("body").isNull().cast("int"))).alias("n_bodies"),
+        (F.count_distinct("body_key") + F.max(F.col("body_key").isNull().cast("int"))).alias("n_bodies"),
     )
     return per_id.filter(F.col("n_rows") > 1).select("id", "n_rows", "n_files", F.col("n_bodies").cast("long"))
 
@@ -117,13 +128,14 @@ def duplicate_doc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of distinct ids sharing one exact cleaned content.
 
-    The group statistics are a partial aggregate by content; joining them
-    back is the only step keyed by a possibly hot content (such as the empty
-    one), which adaptive execution splits as a skewed join.
+    Contents are keyed by digest, so only digests and ids are shuffled, and
+    the group statistics are a partial aggregate per digest. Joining them
+    back is keyed by a possibly hot digest (such as that of the empty
+    content), which adaptive execution splits as a skewed join.
     """
-    pairs = post_docs(spark, tables_dir).select("content", "id").distinct()
-    groups = pairs.groupBy("content").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size")).filter(F.col("group_size") >= 2)
-    return pairs.join(groups, "content").select("id", "group_id", "group_size")
+    pairs = post_docs(spark, tables_dir).select(_digest(F.col("content")).alias("key"), "id").distinct()
+    groups = pairs.groupBy("key").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size")).filter(F.col("group_size") >= 2)
+    return pairs.join(groups, "key").select("id", "group_id", "group_size")
 
 
 def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
