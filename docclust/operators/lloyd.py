@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docclust.operators import kernel
+from docclust.sources.sinks import path_exists
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -299,13 +300,6 @@ def _prepare(vectors: DataFrame, id_col: str, features_col: str, group_col: str
     return prepare_vectors(vectors, id_col, features_col, group_col)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def save_state(spark: SparkSession, state_dir: str, iteration: int, runs: list[RunState], history: list[tuple]) -> None:
     """Write the loop state after an iteration as ``<state_dir>/iteration=<i>`` (one JSON line)."""
     doc = json.dumps({"iteration": iteration, "runs": [r.to_json() for r in runs], "history": history})
@@ -314,7 +308,7 @@ def save_state(spark: SparkSession, state_dir: str, iteration: int, runs: list[R
 
 def load_state(spark: SparkSession, state_dir: str) -> tuple[list[RunState], list[tuple]] | None:
     """The latest complete saved state below ``state_dir``, or None."""
-    if not _path_exists(spark, state_dir):
+    if not path_exists(spark, state_dir):
         return None
     saved = spark.read.text(state_dir)
     if "iteration" not in saved.columns:

@@ -12,21 +12,16 @@ from docclust.sources import posts as src
 from docclust.sources import seeds as seed_src
 
 
-# Inputs planned below this size are spread over all cores after the scan: a
-# small file may hold a single row group, which the scan cannot split.
-# Larger inputs keep the scan's own splits, so nothing big is reshuffled.
-SPREAD_BELOW_BYTES = 1 << 30
-
-
-def planned_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread_small(df: DataFrame, limit: int = SPREAD_BELOW_BYTES) -> DataFrame:
-    """Round-robin ``df`` over ``defaultParallelism`` partitions when it is small."""
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over ``defaultParallelism`` partitions when it comes from fewer files than cores.
+
+    A small table stored as one file may hold a single row group, which the
+    scan cannot split, so one task would do all the work. Large tables come
+    in many files and keep the scan's own splits, so nothing big is
+    reshuffled.
+    """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if parallelism > 1 and planned_bytes(df) < limit:
+    if parallelism > 1 and len(df.inputFiles()) < parallelism:
         return df.repartition(parallelism)
     return df
 

@@ -17,6 +17,7 @@ from docclust.operators import lloyd
 from docclust.operators.corpus import as_corpus_rows, upsert_latest
 from docclust.operators.features import FeatureModel
 from docclust.sources import posts as src
+from docclust.sources.sinks import path_exists
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
@@ -33,27 +34,32 @@ def _run(writer, available_now: bool):
     return query
 
 
-def _batch_dirs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """Committed ``batch=<n>`` folders below ``root`` (those with a _SUCCESS marker)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append((int(name.split("=", 1)[1]), status.getPath().toString()))
-    return sorted(out)
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch as partition ``batch=<id>`` of the table at ``root``.
+
+    Dynamic partition overwrite replaces only that partition, so a replayed
+    batch rewrites its own rows instead of adding them twice.
+    """
+    (
+        df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(root)
+    )
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All rows written by :func:`write_batch` below ``root`` (with their ``batch``)."""
+    return spark.read.parquet(root)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Union of the committed per-batch folders written by a ``foreachBatch`` job."""
-    paths = [p for _, p in _batch_dirs(spark, root)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def latest_batch_id(spark: SparkSession, root: str) -> int | None:
+    """The highest batch id written below ``root``, or None when nothing is there."""
+    if not path_exists(spark, root):
+        return None
+    row = read_batches(spark, root).agg(F.max("batch")).first()
+    return None if row[0] is None else int(row[0])
 
 
 def stream_parse_dump_lines(
@@ -70,8 +76,8 @@ def stream_parse_dump_lines(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = src.classify_dump_lines(batch).persist()
-        src.rows_from_classified(classified).write.mode("overwrite").parquet(f"{output_dir}/rows/batch={batch_id}")
-        src.quarantine_from_classified(classified).write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch={batch_id}")
+        write_batch(src.rows_from_classified(classified), f"{output_dir}/rows", batch_id)
+        write_batch(src.quarantine_from_classified(classified), f"{output_dir}/quarantine", batch_id)
         classified.unpersist()
 
     return _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir), available_now)
@@ -127,8 +133,8 @@ def stream_assign_dump_lines(
         rows = src.rows_from_classified(classified)
         docs = rows.select("file_name", "line_no", "id", src.tf.strip_tags("body").alias("content"))
         scored = fit.score(model.transform(docs, "content"), keep=("file_name", "line_no", "id")).drop("run_id")
-        scored.write.mode("overwrite").parquet(f"{output_dir}/rows/batch={batch_id}")
-        src.quarantine_from_classified(classified).write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch={batch_id}")
+        write_batch(scored, f"{output_dir}/rows", batch_id)
+        write_batch(src.quarantine_from_classified(classified), f"{output_dir}/quarantine", batch_id)
         classified.unpersist()
 
     return _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir), available_now)
@@ -160,18 +166,18 @@ def stream_cluster_daily_counts(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+        write_batch(batch, output_dir, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
 def latest_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed complete result below ``root`` (as written by :func:`stream_cluster_daily_counts`)."""
-    dirs = _batch_dirs(spark, root)
-    if not dirs:
-        raise FileNotFoundError(f"no committed batch under {root}")
-    return spark.read.parquet(dirs[-1][1])
+    """The newest complete result written by :func:`stream_cluster_daily_counts`."""
+    last = latest_batch_id(spark, root)
+    if last is None:
+        raise FileNotFoundError(f"no batch written under {root}")
+    return read_batches(spark, root).filter(F.col("batch") == last).drop("batch")
 
 
 def stream_cluster_counts_watermark(
@@ -234,38 +240,40 @@ def stream_upsert_corpus(
     version is already committed is skipped, and the newest-wins rule makes
     a repeated delta harmless. Malformed lines go to ``<corpus_dir>_quarantine``.
     """
-    if not _batch_dirs(spark, corpus_dir):
-        as_corpus_rows(base, "base").write.mode("overwrite").parquet(f"{corpus_dir}/batch=0")
+    if latest_batch_id(spark, corpus_dir) is None:
+        write_batch(as_corpus_rows(base, "base"), corpus_dir, 0)
     lines = _source(spark, source, lines_schema, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versions = _batch_dirs(spark, corpus_dir)
         target = batch_id + 1
-        if any(v == target for v, _ in versions):
+        newest = latest_batch_id(spark, corpus_dir)
+        if newest is not None and newest >= target:
             return
-        current = spark.read.parquet(max(versions)[1])
+        current = read_batches(spark, corpus_dir).filter(F.col("batch") == newest).drop("batch")
         classified = src.classify_dump_lines(batch).persist()
-        src.quarantine_from_classified(classified).write.mode("overwrite").parquet(f"{corpus_dir}_quarantine/batch={batch_id}")
+        write_batch(src.quarantine_from_classified(classified), f"{corpus_dir}_quarantine", batch_id)
         delta = as_corpus_rows(src.rows_from_classified(classified), "delta")
-        upsert_latest(current, delta).write.mode("overwrite").parquet(f"{corpus_dir}/batch={target}")
+        write_batch(upsert_latest(current, delta), corpus_dir, target)
         classified.unpersist()
 
     return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def current_corpus(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The newest committed version written by :func:`stream_upsert_corpus`."""
-    versions = _batch_dirs(spark, corpus_dir)
-    if not versions:
+    """The newest corpus version written by :func:`stream_upsert_corpus`."""
+    last = latest_batch_id(spark, corpus_dir)
+    if last is None:
         raise FileNotFoundError(f"no corpus version under {corpus_dir}")
-    return spark.read.parquet(versions[-1][1])
+    return read_batches(spark, corpus_dir).filter(F.col("batch") == last).drop("batch")
 
 
 __all__ = [
     "assigned_posts",
     "current_corpus",
     "latest_counts",
+    "latest_batch_id",
     "read_batches",
+    "write_batch",
     "stream_assign_dump_lines",
     "stream_assign_posts",
     "stream_cluster_counts_watermark",
