@@ -6,7 +6,8 @@ at cosine distance 0.001 (t about 2.6 degrees) one band of 24 bits matches
 with probability about 0.71, so eight bands miss such a pair with
 probability below 1e-4, while long bands keep unrelated vectors apart. Only rows sharing a band signature are compared, and every
 candidate is checked with the exact cosine distance, so no reported pair is
-wrong.
+wrong. The signature table is checkpointed once and read by both sides of
+the band join.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from docclust.functions.vectors import cosine_distance, is_zero_vector
 from docclust.operators.kernel import dense_matrix
+from docclust.session import materialize
 
 
 def _signature_udf(planes: np.ndarray, bands: int, bits: int):
@@ -48,7 +50,7 @@ def near_duplicate_pairs(
     rows = vectors.select(F.col(id_col).alias("id"), f.alias("f")).filter(~is_zero_vector("f")).distinct()
     dim = rows.select(F.max(F.size("f"))).first()[0] or 0
     planes = np.random.default_rng(seed).standard_normal((bands * bits, dim))
-    keyed = rows.select("id", "f", F.explode(_signature_udf(planes, bands, bits)(F.col("f"))).alias("band_key"))
+    keyed = materialize(rows.select("id", "f", F.explode(_signature_udf(planes, bands, bits)(F.col("f"))).alias("band_key")))
     a = keyed.select(F.col("band_key"), F.col("id").alias("id_a"), F.col("f").alias("fa"))
     b = keyed.select(F.col("band_key"), F.col("id").alias("id_b"), F.col("f").alias("fb"))
     cand = a.join(b, "band_key").filter(F.col("id_a") < F.col("id_b")).select("id_a", "id_b", "fa", "fb").distinct()

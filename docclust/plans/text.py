@@ -13,6 +13,7 @@ from docclust.functions import text as tf
 from docclust.functions import vectors as vf
 from docclust.operators import features as feat
 from docclust.plans.common import document_vectors, post_docs, post_vectors, table
+from docclust.session import materialize
 
 
 def _words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,12 +129,13 @@ def duplicate_doc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of distinct ids sharing one exact cleaned content.
 
-    Contents are keyed by digest, so only digests and ids are shuffled, and
-    the group statistics are a partial aggregate per digest. Joining them
+    Contents are keyed by digest, so only digests and ids are shuffled; the
+    distinct (digest, id) pairs are checkpointed, so the text is read once,
+    and the group statistics are a partial aggregate per digest. Joining them
     back is keyed by a possibly hot digest (such as that of the empty
     content), which adaptive execution splits as a skewed join.
     """
-    pairs = post_docs(spark, tables_dir).select(_digest(F.col("content")).alias("key"), "id").distinct()
+    pairs = materialize(post_docs(spark, tables_dir).select(_digest(F.col("content")).alias("key"), "id").distinct())
     groups = pairs.groupBy("key").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size")).filter(F.col("group_size") >= 2)
     return pairs.join(groups, "key").select("id", "group_id", "group_size")
 

@@ -44,3 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/docclust/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    Used for small intermediate tables that a plan reads twice, so their
+    (large) input is scanned once. The SparkContext's checkpoint directory is
+    set from ``spark.checkpoint.dir`` when it is not set yet.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/docclust-rdd")
+    return df.checkpoint(eager=True)

@@ -227,3 +227,26 @@ def test_margins(spark):
     assert got["t"]["best"] == pytest.approx(1 - 0.5**0.5)
     assert got["t"]["margin"] == pytest.approx(0.0)
     assert got["z"]["best"] is None and got["z"]["second"] is None and got["z"]["margin"] is None
+
+
+@pytest.mark.parametrize("direct", [True, False])
+def test_wide_vectors_both_sum_paths(spark, monkeypatch, direct):
+    if not direct:
+        monkeypatch.setattr(lloyd, "DIRECT_COLLECT_NUMBERS", 0)
+    rows = random_corpus(13, n=50, dim=130)
+    seeds = [rows[i][1] for i in (0, 1, 2)]
+    res = lloyd.kmeans_fit(vectors(spark, rows, parts=3), seeds_of(spark, seeds), tie_break="last")
+    want = ref.fit(rows, seeds, tie="last")
+    assert {vid: cid for vid, cid, _ in want["assignments"]} == {k: v[0] for k, v in assignment(res).items()}
+    assert res.runs[0].iteration == want["iterations"]
+    cents = {r["cluster_id"]: r["centroid"] for r in res.centroids.collect()}
+    for cid, c in want["centroids"].items():
+        assert cents[cid] == pytest.approx(c)
+
+
+def test_update_centroids_wide_path(spark):
+    rows = [("a", 0, [1.0] * 300), ("b", 0, [3.0] * 300), ("c", 1, [0.5] * 300)]
+    members = spark.createDataFrame(rows, "id string, cluster_id int, features array<double>")
+    got = {r["cluster_id"]: (r["n_members"], r["centroid"]) for r in cen.update_centroids(members).collect()}
+    assert got[0][0] == 2 and got[0][1] == [2.0] * 300
+    assert got[1][0] == 1 and got[1][1] == [0.5] * 300
