@@ -57,11 +57,34 @@ def nearest(X: np.ndarray, xn: np.ndarray, C: np.ndarray, tie: str) -> tuple[np.
     return pos, best
 
 
-def _group_mask(groups, value, rows: int) -> np.ndarray:
-    if value is None:
-        return np.ones(rows, dtype=bool)
-    eq = pc.fill_null(pc.equal(groups, pa.scalar(value, type=groups.type)), False)
-    return eq.to_numpy(zero_copy_only=False).astype(bool)
+def _runs_by_row_set(groups, model: list[dict], rows: int):
+    """Pairs (run, row indices) for the runs that have rows in this batch.
+
+    Runs without a group take every row. Grouped runs are matched through
+    the batch's distinct group values, so a batch only pays for the groups
+    it holds, however many runs the model has.
+    """
+    everything = np.arange(rows)
+    by_group: dict = {}
+    for run in model:
+        if run["group"] is None:
+            yield run, everything
+        else:
+            by_group.setdefault(run["group"], []).append(run)
+    if not by_group or groups is None:
+        return
+    encoded = pc.dictionary_encode(groups)
+    if isinstance(encoded, pa.ChunkedArray):
+        encoded = encoded.combine_chunks()
+    codes = encoded.indices.to_numpy(zero_copy_only=False)
+    valid = ~np.asarray(encoded.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+    for code, value in enumerate(encoded.dictionary.to_pylist()):
+        runs = by_group.get(value)
+        if not runs:
+            continue
+        idx = np.nonzero((codes == code) & valid)[0]
+        for run in runs:
+            yield run, idx
 
 
 def partial_sums(batches, model: list[dict], dim: int, features_col: str, group_col: str | None):
@@ -76,12 +99,11 @@ def partial_sums(batches, model: list[dict], dim: int, features_col: str, group_
         X = dense_matrix(batch.column(features_col), dim)
         xn = np.sqrt((X * X).sum(axis=1))
         groups = batch.column(group_col) if group_col else None
-        for run in model:
-            mask = _group_mask(groups, run["group"], X.shape[0])
-            if not mask.any():
+        for run, idx in _runs_by_row_set(groups, model, X.shape[0]):
+            if idx.size == 0:
                 continue
-            Xr = X[mask] if run["group"] is not None else X
-            pos, best = nearest(Xr, xn[mask] if run["group"] is not None else xn, run["C"], run["tie"])
+            Xr = X if idx.size == X.shape[0] else X[idx]
+            pos, best = nearest(Xr, xn if idx.size == X.shape[0] else xn[idx], run["C"], run["tie"])
             sums, counts, sse, undef = acc[run["run_id"]]
             m = len(run["ids"])
             onehot = (pos[None, :] == np.arange(m)[:, None]).astype(np.float64)
@@ -126,11 +148,8 @@ def assign_all(features: pa.Array, groups, model: list[dict], dim: int) -> pa.Ar
     X = dense_matrix(features, dim)
     rows = X.shape[0]
     xn = np.sqrt((X * X).sum(axis=1))
-    group_values = groups
     run_ids, cluster_ids, dists, owners = [], [], [], []
-    for run in model:
-        mask = _group_mask(group_values, run["group"], rows)
-        idx = np.nonzero(mask)[0]
+    for run, idx in _runs_by_row_set(groups, model, rows):
         if idx.size == 0:
             continue
         pos, best = nearest(X[idx], xn[idx], run["C"], run["tie"])
