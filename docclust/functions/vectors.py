@@ -56,7 +56,7 @@ def norm(a: str | Column) -> Column:
 
 
 def cosine_distance(a: str | Column, b: str | Column, norm_a: Column | None = None, norm_b: Column | None = None) -> Column:
-    """``1 - a.b / (|a| |b|)``; null when either norm is 0.
+    """``1 - a.b / (|a| |b|)``; null when either norm is 0 or a vector is missing.
 
     Precomputed norms may be passed to avoid recomputing them per pair.
     """

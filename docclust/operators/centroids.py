@@ -33,8 +33,8 @@ def update_centroids(members: DataFrame, features_col: str = "features") -> Data
     """Element-wise mean of each cluster's raw member vectors: ``n_members, centroid``.
 
     ``members`` holds ``cluster_id`` (and optionally ``run_id``) with the
-    member's features. Partial aggregation keeps the shuffle at one row per
-    cluster and task.
+    member's features; a missing vector counts as all zeros. Partial
+    aggregation keeps the shuffle at one row per cluster and task.
     """
     keys = _keys(members)
     f = F.col(features_col).cast("array<double>")
@@ -42,9 +42,10 @@ def update_centroids(members: DataFrame, features_col: str = "features") -> Data
     if dim <= PER_COLUMN_MEAN_LIMIT:
         return members.groupBy(*keys).agg(
             F.count("*").alias("n_members"),
-            F.array(*[F.avg(f[i]) for i in range(dim)]).alias("centroid"),
+            F.array(*[F.avg(F.coalesce(f[i], F.lit(0.0))) for i in range(dim)]).alias("centroid"),
         )
-    exploded = members.select(*keys, F.posexplode(f).alias("pos", "v"))
+    filled = F.coalesce(f, F.array_repeat(F.lit(0.0), F.lit(dim)))
+    exploded = members.select(*keys, F.posexplode(filled).alias("pos", "v"))
     means = exploded.groupBy(*keys, "pos").agg(F.avg("v").alias("v"), F.count("*").alias("n"))
     return means.groupBy(*keys).agg(
         F.max("n").alias("n_members"),

@@ -16,12 +16,20 @@ SUM_CHUNK = 64
 
 
 def dense_matrix(features: pa.Array, dim: int | None = None) -> np.ndarray:
-    """Rows of a list<double> Arrow array as a 2-D float64 matrix."""
+    """Rows of a list<double> Arrow array as a 2-D float64 matrix.
+
+    A missing (null) vector becomes an all-zero row, so its distances are
+    undefined, as for any zero vector.
+    """
     if isinstance(features, pa.ChunkedArray):
         features = features.combine_chunks()
     rows = len(features)
     if features.null_count:
-        raise ValueError("vectors must not be null")
+        valid = features.is_valid().to_numpy(zero_copy_only=False).astype(bool)
+        present = dense_matrix(features.filter(pa.array(valid)), dim)
+        out = np.zeros((rows, present.shape[1] if dim is None else dim))
+        out[valid] = present
+        return out
     lengths = pc.list_value_length(features).to_numpy(zero_copy_only=False)
     values = pc.list_flatten(features).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
     width = dim if dim is not None else (int(lengths[0]) if rows else 0)

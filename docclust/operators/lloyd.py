@@ -371,11 +371,12 @@ def kmeans(
             raise ValueError(f"runs without any start centroid: {missing}")
         if not by_run:
             raise ValueError("no start centroids: nothing to cluster")
+        width = max((len(c) for r in by_run.values() for _, c in r if c is not None), default=0)
         states = []
         for run_id in sorted(by_run):
             items = sorted(by_run[run_id], key=lambda t: t[0])
             k, group = labels.get(run_id, (len(items), None))
-            C = np.asarray([c for _, c in items], dtype=np.float64)
+            C = np.asarray([c if c is not None else [0.0] * width for _, c in items], dtype=np.float64).reshape(len(items), width)
             states.append(RunState(run_id, None if k is None else int(k), group, [cid for cid, _ in items], C))
 
     dim = int(states[0].C.shape[1])

@@ -250,3 +250,36 @@ def test_update_centroids_wide_path(spark):
     got = {r["cluster_id"]: (r["n_members"], r["centroid"]) for r in cen.update_centroids(members).collect()}
     assert got[0][0] == 2 and got[0][1] == [2.0] * 300
     assert got[1][0] == 1 and got[1][1] == [0.5] * 300
+
+
+def test_grouped_sweep_equals_each_group_alone(spark):
+    rows = random_corpus(21, n=90)
+    grouped = [(vid, v, "s1" if i % 3 else "s2") for i, (vid, v) in enumerate(rows)]
+    df = spark.createDataFrame(grouped, "id string, features array<double>, site string").repartition(3)
+    runs = spark.createDataFrame([(0, 3, "s1"), (1, 4, "s2")], "run_id bigint, k int, group string")
+    res = kmeans_sweep(df, runs, seed=4, group_col="site")
+    got = {(r["run_id"], r["id"]): r["cluster_id"] for r in res.assignments.collect()}
+    seeds = {}
+    for r in res.centroids.collect():
+        seeds.setdefault(r["run_id"], {})[r["cluster_id"]] = r["centroid"]
+    start = seed_random(df, runs, seed=4, group_col="site").collect()
+    first = {}
+    for r in start:
+        first.setdefault(r["run_id"], []).append((r["cluster_id"], r["centroid"]))
+    for run_id, site in ((0, "s1"), (1, "s2")):
+        members = [(vid, v) for vid, v, s in grouped if s == site]
+        want = ref.fit(members, [c for _, c in sorted(first[run_id])], tie="first", max_iter=200)
+        assert {vid: cid for vid, cid, _ in want["assignments"]} == {i: c for (r, i), c in got.items() if r == run_id}
+    assert len(got) == len(rows)
+
+
+def test_missing_vector_counts_as_zero(spark):
+    rows = BASE + [("n", None)]
+    cents = seeds_of(spark, [[1.0, 0.0], [0.0, 1.0]])
+    sql = {r["id"]: (r["cluster_id"], r["distance"]) for r in asg.assign_clusters(vectors(spark, rows), cents, "last").collect()}
+    res = lloyd.kmeans_fit(vectors(spark, rows), cents, max_iter=1)
+    assert sql["n"] == (0, None) and assignment(res)["n"] == (0, None)
+    members = asg.assign_clusters(vectors(spark, rows), cents, "first", keep=("features",))
+    means = {r["cluster_id"]: r["centroid"] for r in cen.update_centroids(members).collect()}
+    assert means[0] == pytest.approx([4.0 / 3, 1.0 / 3])
+    assert res.runs[0].n_undefined == 1
