@@ -123,6 +123,21 @@ SELECT file_name, run_id, k, seed_ids FROM typed
 WHERE file_name NOT IN (SELECT file_name FROM typed WHERE k IS NULL)
 """
 
+VALIDATE_RUN_SEEDS = f"""
+WITH runs AS ({READ_RUN_SPECS}),
+entries AS (
+  SELECT file_name, run_id, CAST(generate_subscripts(seed_ids, 1) - 1 AS INTEGER) AS position, unnest(seed_ids) AS seed_id
+  FROM runs
+),
+corpus AS (
+  SELECT DISTINCT {_ID} AS id, false AS archive FROM post_rows
+  UNION SELECT DISTINCT id, true AS archive FROM archived_vectors
+)
+SELECT e.file_name, e.run_id, e.position, e.seed_id,
+       EXISTS (SELECT 1 FROM corpus c WHERE c.id = e.seed_id AND c.archive = (e.file_name = 'k_archive.txt')) AS found
+FROM entries e
+"""
+
 ORACLES = {
     "doc_ids": DOC_IDS,
     "strip_tags": STRIP_TAGS,
@@ -137,4 +152,5 @@ ORACLES = {
     "cluster_members": CLUSTER_MEMBERS,
     "clustering_sse": CLUSTERING_SSE,
     "read_run_specs": READ_RUN_SPECS,
+    "validate_run_seeds": VALIDATE_RUN_SEEDS,
 }
