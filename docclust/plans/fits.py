@@ -80,7 +80,7 @@ def kmeans_sweep_archive(spark: SparkSession, tables_dir: str, seed: int = 0) ->
     return labelled_assignments(result).select("run_id", "k", "id", "cluster_id", "distance")
 
 
-def _seeded_embedding_sweep(spark: SparkSession, tables_dir: str, runs: list[tuple[int, int, list[int]]]) -> lloyd.KMeansResult:
+def seeded_embedding_sweep(spark: SparkSession, tables_dir: str, runs: list[tuple[int, int, list[int]]]) -> lloyd.KMeansResult:
     """Runs seeded by listed vec_ids (missing ones skipped), cluster ids by position."""
     vectors = cached(embedding_vectors(spark, tables_dir), "vec_id")
     wanted = spark.createDataFrame(
@@ -93,26 +93,26 @@ def _seeded_embedding_sweep(spark: SparkSession, tables_dir: str, runs: list[tup
     return lloyd.kmeans(vectors, seeds, labels, id_col="vec_id", max_iter=200, tie_break="first")
 
 
-def _embedding_sweep(spark: SparkSession, tables_dir: str) -> lloyd.KMeansResult:
+def embedding_sweep(spark: SparkSession, tables_dir: str) -> lloyd.KMeansResult:
     runs = [(r, k, [10 * r + j for j in range(k)]) for r, k in enumerate(EMBEDDING_SWEEP_K)]
-    return _seeded_embedding_sweep(spark, tables_dir, runs)
+    return seeded_embedding_sweep(spark, tables_dir, runs)
 
 
 def kmeans_sweep_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight-run sweep workload over the shared embeddings."""
-    result = _embedding_sweep(spark, tables_dir)
+    result = embedding_sweep(spark, tables_dir)
     return labelled_assignments(result).select("run_id", "k", "vec_id", "cluster_id", "distance")
 
 
 def fit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per run of the embeddings sweep."""
-    return _embedding_sweep(spark, tables_dir).summary
+    return embedding_sweep(spark, tables_dir).summary
 
 
 def sweep_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SSE against k for k = 2 to 12, all runs in one sweep, seeded by vec_ids 0 to k - 1."""
     runs = [(k - 2, k, list(range(k))) for k in range(2, 13)]
-    result = _seeded_embedding_sweep(spark, tables_dir, runs)
+    result = seeded_embedding_sweep(spark, tables_dir, runs)
     return result.summary.select("k", "n_clusters", "iterations", "sse")
 
 

@@ -5,7 +5,6 @@ import os
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from docclust.functions.text import ENGLISH_STOP_WORDS
 from docclust.plans import text

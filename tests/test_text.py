@@ -1,7 +1,6 @@
 """Tag stripping, tokens, stop words, hash buckets and document ids."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from docclust.functions import text as tf
 from docclust.functions import vectors as vf
