@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 # shuffle join instead of a broadcast one.
 BROADCAST_SEED_LIMIT = 1_000_000
 
+# Every task holds all centroids of a fit, so a seed lookup that matches
+# more rows than this (say, an id repeated across a large part of the
+# corpus) is refused instead of being collected.
+MAX_CENTROIDS = 100_000
+
 
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_SEED_LIMIT) -> DataFrame:
     n = df.limit(limit + 1).count()
@@ -27,9 +32,12 @@ def seed_lenient(vectors: DataFrame, seed_ids: DataFrame, id_col: str = "id", fe
     matched = vectors.join(maybe_broadcast(lines), F.col(id_col) == F.col("__seed"), "left_semi").select(
         id_col, F.col(features_col).cast("array<double>").alias("centroid")
     )
-    rows = matched.orderBy(id_col, "centroid").collect()
-    if not rows:
+    found = matched.limit(MAX_CENTROIDS + 1).count()
+    if found == 0:
         raise ValueError("no seed id matches a document")
+    if found > MAX_CENTROIDS:
+        raise ValueError(f"seed ids match more than {MAX_CENTROIDS} documents; a fit cannot hold that many centroids")
+    rows = matched.orderBy(id_col, "centroid").collect()
     spark = vectors.sparkSession
     schema = f"cluster_id int, {id_col} {dict(vectors.dtypes)[id_col]}, centroid array<double>"
     return spark.createDataFrame([(i, r[id_col], list(r["centroid"])) for i, r in enumerate(rows)], schema)
