@@ -96,19 +96,27 @@ def malformed_dump_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text dump files as ``file_name, line_no, line`` (1-based line numbers).
-
-    Lines are split at ``\\n`` only, so a carriage return stays in the line.
-    Line numbers come from each file's own text, so a file is read by one
-    task here; for dumps too large for that, store them as a line table.
+    """Text dump files as ``file_name, line_no, line``, split across tasks like any text file.
+
+    Lines end at ``\\n`` only, so a carriage return stays in the line; a
+    byte-order mark at the start of a file is dropped by the reader. A
+    file's splits are read in order, so a line's number is the count of lines
+    in the file's earlier splits plus its position in its own split. The
+    per-split counts form a small table (one row per split); its running sum
+    per file is broadcast back, so the lines themselves are never shuffled.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), "([^/]*)$", 1).alias("__path"), "value"
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), "\\+", "%2B")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
     )
-    lines = files.select(F.url_decode(F.regexp_replace("__path", "\\+", "%2B")).alias("file_name"), F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
-    last = F.max("pos").over(Window.partitionBy("file_name"))
-    lines = lines.withColumn("__last", last).filter(~((F.col("pos") == F.col("__last")) & (F.col("line") == "")))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    splits = raw.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("file_name", "block", "first_row", F.coalesce(before, F.lit(0)).alias("offset"))
+    numbered = raw.join(F.broadcast(offsets), ["file_name", "block"])
+    line_no = F.col("offset") + (F.col("row") - F.col("first_row")) + 1
+    return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")
 
 
 def read_post_files(spark: SparkSession, path: str) -> DataFrame:

@@ -136,3 +136,25 @@ def test_seed_and_run_files(spark, scratch):
     runs, failures = seed_src.read_run_specs(spark, f"{scratch}/conf")
     assert sorted((r["run_id"], r["k"]) for r in runs.collect()) == [(0, 2), (1, 3)]
     assert failures.count() == 0
+
+
+def test_read_dump_lines_numbers_lines_across_splits(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/dumps")
+    texts = {
+        "big_posts.delta-1.xml": "".join(f'  <row Id="{i}" PostTypeId="1" Body="line {i} {"x" * (i % 37)}" />\n' for i in range(400)),
+        "small posts.xml": "\ufeff<posts>\r\n<row Id=\"1\"/>\r\n</posts>",
+    }
+    for name, body in texts.items():
+        with open(f"{scratch}/dumps/{name}", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = sorted(tuple(r) for r in src.read_dump_lines(spark, f"{scratch}/dumps").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    lines = {name: body.lstrip("\ufeff").split("\n") for name, body in texts.items()}
+    want = sorted((name, i + 1, line) for name, ls in lines.items() for i, line in enumerate(ls) if not (line == "" and i == len(ls) - 1))
+    assert got == want
