@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from docclust.plans import reference_sql, steps, text
+from docclust.plans import fits, reference_sql, reports, steps, text
 
 QUERIES = {
     "doc_ids": text.doc_ids,
@@ -23,21 +23,56 @@ QUERIES = {
     "clustering_sse": steps.clustering_sse,
     "read_run_specs": steps.read_run_specs,
     "validate_run_seeds": steps.validate_run_seeds,
+    "update_centroids": steps.update_centroids,
+    "centroid_shift": steps.centroid_shift,
+    "kmeans_fit_archive": fits.kmeans_fit_archive,
+    "kmeans_fit_embeddings": fits.kmeans_fit_embeddings,
+    "kmeans_sweep_embeddings": fits.kmeans_sweep_embeddings,
+    "fit_summary": fits.fit_summary,
+    "sweep_elbow": fits.sweep_elbow,
+    "assignment_margins": fits.assignment_margins,
+    "simplified_silhouette": fits.simplified_silhouette,
+    "write_sweep_report": reports.write_sweep_report,
 }
 
 TABLES = ("post_rows", "archived_vectors", "center_lists", "run_specs", "dump_lines", "documents", "embeddings")
 
 
 def norm(v):
+    """Rows compare on their non-float parts exactly and on floats to 1e-9 (sums differ in order)."""
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
 
+def floats(v):
+    if isinstance(v, float):
+        return [v]
+    if isinstance(v, (list, tuple)):
+        return [x for e in v for x in floats(e)]
+    return []
+
+
+def keys(v):
+    if isinstance(v, float):
+        return None
+    if isinstance(v, (list, tuple)):
+        return tuple(keys(x) for x in v)
+    return v
+
+
 def rows_of(records):
-    return sorted((tuple(norm(x) for x in r) for r in records), key=repr)
+    return sorted((tuple(r) for r in records), key=lambda r: repr((keys(r), norm(r))))
+
+
+def assert_same(got, want):
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert keys(g) == keys(w)
+        for a, b in zip(floats(g), floats(w)):
+            assert a == pytest.approx(b, abs=1e-9, rel=1e-9)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -49,4 +84,4 @@ def test_query_matches_reference_sql(spark, data_root, scale, name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     want = rows_of(con.execute(reference_sql.ORACLES[name]).fetchall())
     got = rows_of(QUERIES[name](spark, folder).collect())
-    assert got == want
+    assert_same(got, want)
