@@ -212,6 +212,19 @@ _ARCHIVE_FIT = _loop("SELECT id, features AS f FROM archived_vectors", _ARCHIVE_
 
 KMEANS_FIT_ARCHIVE = _ARCHIVE_FIT + "\nSELECT id, cluster_id, distance FROM assigned"
 
+WRITE_CLUSTERS = (
+    _ARCHIVE_FIT
+    + """
+SELECT a.cluster_id, c.c AS centroid, a.id, v.features
+FROM (SELECT row_number() OVER () AS rid, * FROM archived_vectors) v
+JOIN (
+  SELECT rid, id, cid AS cluster_id FROM (
+    SELECT d.*, row_number() OVER (PARTITION BY d.rid ORDER BY d.dist IS NULL, d.dist,
+                                   CASE WHEN d.dist IS NULL THEN d.cid ELSE -d.cid END) AS rk FROM fd d) WHERE rk = 1
+) a ON a.rid = v.rid
+JOIN fc c ON c.cid = a.cluster_id"""
+)
+
 KMEANS_FIT_EMBEDDINGS = (
     _loop(
         "SELECT vec_id AS id, embedding AS f FROM embeddings",
@@ -339,6 +352,8 @@ ORACLES = {
     "read_run_specs": READ_RUN_SPECS,
     "validate_run_seeds": VALIDATE_RUN_SEEDS,
     "kmeans_fit_archive": KMEANS_FIT_ARCHIVE,
+    "resume_interrupted_fit": KMEANS_FIT_ARCHIVE,
+    "write_clusters": WRITE_CLUSTERS,
     "kmeans_fit_embeddings": KMEANS_FIT_EMBEDDINGS,
     "kmeans_sweep_embeddings": KMEANS_SWEEP_EMBEDDINGS,
     "fit_summary": FIT_SUMMARY,
