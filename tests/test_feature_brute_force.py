@@ -39,7 +39,7 @@ def py_rows(spark, folder):
     return out
 
 
-def test_murmur_model_matches_reference_buckets():
+def test_murmur_model_matches_known_buckets():
     sql = {"": 22, "cat": 6, "bake": 15, "bread": 47, "movie": 5, "film": 3, "oven": 42, "actor": 12, "café": 22}
     ml = {"": 22, "cat": 1, "bake": 15, "bread": 21, "movie": 39, "film": 3, "oven": 42, "actor": 44, "café": 11}
     assert {w: hash_sql(w) % 50 for w in sql} == sql

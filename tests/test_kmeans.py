@@ -1,4 +1,4 @@
-"""Lloyd loop, sweeps and the step operators against fixtures and the brute-force model."""
+"""Lloyd loop, sweeps and the step operators against known small cases and the brute-force model."""
 
 import random
 
@@ -10,7 +10,7 @@ from docclust.operators import centroids as cen
 from docclust.operators import lloyd
 from docclust.operators.seeding import seed_lenient, seed_random, seed_strict
 from docclust.operators.sweep import kmeans_sweep, sweep_report
-from tests import reference_model as ref
+from tests import brute_force_model as ref
 
 BASE = [("a", [1.0, 0.0]), ("b", [3.0, 1.0]), ("c", [0.0, 1.0]), ("d", [1.0, 3.0])]
 

@@ -1,4 +1,4 @@
-"""Table queries on the shared test tables: fixture numbers, laws and tolerances."""
+"""Table queries on the shared test tables: known cluster sizes, laws and tolerances."""
 
 import math
 import os
