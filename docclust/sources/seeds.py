@@ -20,7 +20,7 @@ def read_text_lines(spark: SparkSession, path: str, name_col: str = "file_name")
     and run files, which are small; each file is read whole by one task.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.url_decode(F.regexp_replace(F.regexp_extract(F.input_file_name(), "([^/]*)$", 1), "\\+", "%2B")).alias(name_col),
+        F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), "\\+", "%2B")).alias(name_col),
         "value",
     )
     lines = files.select(name_col, F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"), F.size(F.split("value", "\n", -1)).alias("n"))
