@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from docclust.operators import lloyd
 from docclust.operators.corpus import as_corpus_rows, upsert_latest
 from docclust.operators.features import FeatureModel
+from docclust.session import materialize
 from docclust.sources import posts as src
 from docclust.sources.sinks import path_exists
 
@@ -230,46 +231,83 @@ def stream_upsert_corpus(
     corpus_dir: str,
     checkpoint_dir: str,
     lines_schema: T.StructType,
+    compact_every: int = 8,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Merge every batch of arriving dump lines into the corpus, one new version per batch.
-
-    Version 0 is ``base``; batch ``n`` writes ``batch=<n+1>`` from the newest
-    committed version and the batch's parsed rows. A replayed batch whose
-    version is already committed is skipped, and the newest-wins rule makes
-    a repeated delta harmless. Malformed lines go to ``<corpus_dir>_quarantine``.
+    """Merge arriving dump lines into the corpus by document id, newest activity winning.
+
+    The corpus is kept merge-on-read: ``<corpus_dir>/snapshots`` holds
+    compacted versions (partition ``upto``, the last batch folded in; -1 is
+    ``base``) and ``<corpus_dir>/deltas`` holds each batch's parsed rows
+    (partition ``batch``). A batch writes only its own rows, so its cost
+    follows the batch, not the corpus; every ``compact_every`` batches the
+    newest snapshot and the later deltas are folded into a new snapshot.
+    Because the newest-wins rule is idempotent and order-free, a replayed
+    batch (its partition is overwritten) or a repeated compaction changes
+    nothing. Malformed lines go to ``<corpus_dir>/quarantine``.
     """
-    if latest_batch_id(spark, corpus_dir) is None:
-        write_batch(as_corpus_rows(base, "base"), corpus_dir, 0)
+    if latest_snapshot(spark, corpus_dir) is None:
+        _write_snapshot(as_corpus_rows(base, "base"), corpus_dir, -1)
     lines = _source(spark, source, lines_schema, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = batch_id + 1
-        newest = latest_batch_id(spark, corpus_dir)
-        if newest is not None and newest >= target:
-            return
-        current = read_batches(spark, corpus_dir).filter(F.col("batch") == newest).drop("batch")
         classified = src.classify_dump_lines(batch).persist()
-        write_batch(src.quarantine_from_classified(classified), f"{corpus_dir}_quarantine", batch_id)
-        delta = as_corpus_rows(src.rows_from_classified(classified), "delta")
-        write_batch(upsert_latest(current, delta), corpus_dir, target)
+        write_batch(src.quarantine_from_classified(classified), f"{corpus_dir}/quarantine", batch_id)
+        write_batch(as_corpus_rows(src.rows_from_classified(classified), "delta"), f"{corpus_dir}/deltas", batch_id)
         classified.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            compact_corpus(spark, corpus_dir)
 
     return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), available_now)
 
 
+def _write_snapshot(rows: DataFrame, corpus_dir: str, upto: int) -> None:
+    (
+        rows.withColumn("upto", F.lit(int(upto)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upto")
+        .parquet(f"{corpus_dir}/snapshots")
+    )
+
+
+def latest_snapshot(spark: SparkSession, corpus_dir: str) -> int | None:
+    """The ``upto`` of the newest snapshot, or None before the first one."""
+    path = f"{corpus_dir}/snapshots"
+    if not path_exists(spark, path):
+        return None
+    row = spark.read.parquet(path).agg(F.max("upto")).first()
+    return None if row[0] is None else int(row[0])
+
+
 def current_corpus(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The newest corpus version written by :func:`stream_upsert_corpus`."""
-    last = latest_batch_id(spark, corpus_dir)
-    if last is None:
-        raise FileNotFoundError(f"no corpus version under {corpus_dir}")
-    return read_batches(spark, corpus_dir).filter(F.col("batch") == last).drop("batch")
+    """The corpus as of the last written batch: newest snapshot merged with the later deltas."""
+    upto = latest_snapshot(spark, corpus_dir)
+    if upto is None:
+        raise FileNotFoundError(f"no corpus snapshot under {corpus_dir}")
+    snapshot = spark.read.parquet(f"{corpus_dir}/snapshots").filter(F.col("upto") == upto).drop("upto")
+    if not path_exists(spark, f"{corpus_dir}/deltas"):
+        return snapshot
+    later = read_batches(spark, f"{corpus_dir}/deltas").filter(F.col("batch") > upto).drop("batch")
+    return upsert_latest(snapshot, later)
+
+
+def compact_corpus(spark: SparkSession, corpus_dir: str) -> None:
+    """Fold every delta into a new snapshot (checkpointed first, as it reads the folder it extends)."""
+    last = latest_batch_id(spark, f"{corpus_dir}/deltas")
+    upto = latest_snapshot(spark, corpus_dir)
+    if last is None or (upto is not None and last <= upto):
+        return
+    merged = materialize(current_corpus(spark, corpus_dir))
+    _write_snapshot(merged, corpus_dir, last)
 
 
 __all__ = [
     "assigned_posts",
+    "compact_corpus",
     "current_corpus",
+    "latest_snapshot",
     "latest_counts",
     "latest_batch_id",
     "read_batches",

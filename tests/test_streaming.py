@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from docclust.operators import corpus
@@ -104,19 +106,31 @@ def test_dedupe_stream_restart(spark, scratch):
     assert sorted(ids) == sorted({"a_posts--1--1", "a_posts--2--2", "b_posts--1--1", "b_posts--2--2", "b_posts--3--2"})
 
 
-def test_upsert_stream_equals_batch_refresh(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 100])
+def test_upsert_stream_equals_batch_refresh(spark, scratch, compact_every):
     base = spark.createDataFrame(POSTS, POST_SCHEMA)
     df, source, second = land_in_two(spark, DELTA, LINE_SCHEMA, f"{scratch}/in")
-    jobs.stream_upsert_corpus(spark, base, source, f"{scratch}/corpus", f"{scratch}/ckpt", df.schema, files_per_batch=1)
+
+    def run():
+        jobs.stream_upsert_corpus(
+            spark, base, source, f"{scratch}/corpus", f"{scratch}/ckpt", df.schema, compact_every=compact_every, files_per_batch=1
+        )
+
+    run()
     second()
-    jobs.stream_upsert_corpus(spark, base, source, f"{scratch}/corpus", f"{scratch}/ckpt", df.schema, files_per_batch=1)
+    run()
+    run()
     streamed = sorted(tuple(r) for r in jobs.current_corpus(spark, f"{scratch}/corpus").collect())
     rows, _ = src.parse_dump_lines(df)
     batch = corpus.upsert_latest(corpus.as_corpus_rows(base, "base"), corpus.as_corpus_rows(rows, "delta"))
     assert streamed == sorted(tuple(r) for r in batch.collect())
+    jobs.compact_corpus(spark, f"{scratch}/corpus")
+    assert sorted(tuple(r) for r in jobs.current_corpus(spark, f"{scratch}/corpus").collect()) == streamed
     twice = corpus.upsert_latest(batch, corpus.as_corpus_rows(rows, "delta"))
     assert sorted(tuple(r) for r in twice.collect()) == streamed
     by_id = {r["id"]: r for r in batch.collect()}
     assert by_id["a_posts--2--2"]["source"] == "delta" and by_id["a_posts--2--2"]["body"] == "new oven bread"
     assert by_id["a_posts--1--1"]["source"] == "base"
     assert "a_posts--9--1" in by_id
+    quarantined = spark.read.parquet(f"{scratch}/corpus/quarantine").collect()
+    assert [r["line_no"] for r in quarantined] == [5]
