@@ -8,7 +8,12 @@ from pyspark.sql import SparkSession
 
 
 def get_session(master: str = "local[*]", app_name: str = "docclust", **conf: str) -> SparkSession:
-    """Build or reuse a session with the settings the jobs are tuned for."""
+    """Build or reuse a session with the settings the jobs are tuned for.
+
+    Adaptive execution (with skew-join splitting) is on, and streaming state
+    lives in RocksDB, so the id set of the de-duplicating stream can grow
+    past executor memory.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -18,6 +23,8 @@ def get_session(master: str = "local[*]", app_name: str = "docclust", **conf: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("_", "."), value)

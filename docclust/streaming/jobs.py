@@ -215,7 +215,12 @@ def stream_dedupe_doc_ids(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Keep the first arriving row of every document id (state: the ids seen so far)."""
+    """Keep the first arriving row of every document id.
+
+    The state is the set of ids seen so far; it is kept per state partition
+    in the session's state store (RocksDB in :func:`docclust.session.get_session`)
+    and checkpointed, so a restart never re-emits an id.
+    """
     posts = _source(spark, source, posts_schema, files_per_batch)
     rows = posts.select(
         src.tf.doc_id("file_name", "post_id", "post_type").alias("id"), "file_name", "post_id", "post_type", "creation_date", "body"
