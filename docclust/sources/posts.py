@@ -95,6 +95,11 @@ def malformed_dump_lines(lines: DataFrame) -> DataFrame:
     return bad.unionByName(unclosed).select("file_name", "line_no", "reason", "line")
 
 
+# One row per file split (about 100 bytes) is broadcast to number the lines;
+# beyond this many splits the join is left to the planner.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text dump files as ``file_name, line_no, line``, split across tasks like any text file.
 
@@ -114,7 +119,9 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = raw.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
     before = F.sum("n").over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("file_name", "block", "first_row", F.coalesce(before, F.lit(0)).alias("offset"))
-    numbered = raw.join(F.broadcast(offsets), ["file_name", "block"])
+    if offsets.limit(MAX_BROADCAST_SPLITS + 1).count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    numbered = raw.join(offsets, ["file_name", "block"])
     line_no = F.col("offset") + (F.col("row") - F.col("first_row")) + 1
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")
 
