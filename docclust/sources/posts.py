@@ -126,20 +126,20 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")
 
 
-def read_post_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read whole XML dump files strictly: one row per direct ``row`` child of the root.
-
-    Returns ``file_name, id, content``: the document id from ``Id`` and
-    ``PostTypeId`` (missing as empty) and the tag-stripped ``Body``. Any file
-    that is not well-formed fails the job, naming the file; a missing path
-    fails too. Each file is parsed by one task, so very large dumps belong in
-    :func:`parse_dump_lines`.
+def read_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Read whole XML dump files strictly: ``file_name, post_id, post_type, body`` per ``row`` element.
+
+    One row per direct ``row`` child of each file's root, with the ``Id``,
+    ``PostTypeId`` and ``Body`` attributes as text (null when missing) and
+    entities decoded once. Any file that is not well-formed fails the job,
+    naming the file; a missing path fails too. Each file is parsed by one
+    task, so very large dumps belong in :func:`parse_dump_lines`.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
 
     def parse(batches):
         for batch in batches:
-            out = {"file_name": [], "Id": [], "PostTypeId": [], "Body": []}
+            out = {"file_name": [], "post_id": [], "post_type": [], "body": []}
             for p, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 name = unquote(p.rsplit("/", 1)[-1])
                 try:
@@ -148,17 +148,22 @@ def read_post_files(spark: SparkSession, path: str) -> DataFrame:
                     raise ValueError(f"dump file {name} is not well-formed XML: {err}") from err
                 for attrs in rows:
                     out["file_name"].append(name)
-                    out["Id"].append(attrs.get("Id"))
-                    out["PostTypeId"].append(attrs.get("PostTypeId"))
-                    out["Body"].append(attrs.get("Body"))
+                    out["post_id"].append(attrs.get("Id"))
+                    out["post_type"].append(attrs.get("PostTypeId"))
+                    out["body"].append(attrs.get("Body"))
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([(k, pa.string()) for k in out]))
 
-    parsed = files.mapInArrow(parse, "file_name string, Id string, PostTypeId string, Body string")
-    return parsed.select(
-        "file_name",
-        tf.doc_id("file_name", "Id", "PostTypeId").alias("id"),
-        tf.strip_tags("Body").alias("content"),
-    )
+    return files.mapInArrow(parse, "file_name string, post_id string, post_type string, body string")
+
+
+def with_doc_id(posts: DataFrame) -> DataFrame:
+    """Add ``id``, the corpus-wide key ``<file stem>--<Id>--<PostTypeId>``."""
+    return posts.withColumn("id", tf.doc_id("file_name", "post_id", "post_type"))
+
+
+def read_post_files(spark: SparkSession, path: str) -> DataFrame:
+    """Strictly read XML dump files as documents: ``file_name, id, content`` (tags stripped)."""
+    return with_doc_id(read_posts(spark, path)).select("file_name", "id", tf.strip_tags("body").alias("content"))
 
 
 def posts_as_docs(posts: DataFrame) -> DataFrame:
