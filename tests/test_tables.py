@@ -172,3 +172,18 @@ def test_center_audit_explains_messy_seeds(spark, data_root):
     for key, line in lines.items():
         if line != line.strip() or line == "" or line.isupper():
             assert audit[key] == 0
+
+
+def test_cluster_centroid_terms(spark, data_root):
+    d = folder(data_root, "sf0.001")
+    rows = reports.cluster_centroid_terms(spark, d).collect()
+    cents = {r["cluster_id"]: r["centroid"] for r in fits.post_fit_rows(spark, d).select("cluster_id", "centroid").distinct().collect()}
+    by_cluster = {}
+    for r in rows:
+        by_cluster.setdefault(r["cluster_id"], []).append(r)
+    assert set(by_cluster) == set(cents)
+    for cid, items in by_cluster.items():
+        items.sort(key=lambda r: r["rank"])
+        want = sorted(range(len(cents[cid])), key=lambda b: (-cents[cid][b], b))[:5]
+        assert [r["bucket"] for r in items] == want
+        assert [r["weight"] for r in items] == pytest.approx([cents[cid][b] for b in want])
