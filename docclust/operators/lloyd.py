@@ -172,6 +172,17 @@ class KMeansResult:
         """
         return assign_dataframe(df, self._model, None, self.features_col, group_col, keep_cols=tuple(keep))
 
+    def assignment_lists(self) -> DataFrame:
+        """One row per vector: ``<id_col>`` and ``runs``, its (run_id, cluster_id, distance) in every run."""
+        dim = int(self._model[0]["C"].shape[1]) if self._model else 0
+        model = self._model
+
+        @F.arrow_udf("array<struct<run_id:bigint,cluster_id:int,distance:double>>")
+        def nearest_all(features):
+            return kernel.assign_all(features, None, model, dim)
+
+        return self.data.select(self.id_col, nearest_all(F.col(self.features_col)).alias("runs"))
+
     def unpersist(self) -> None:
         self.data.unpersist()
 

@@ -95,3 +95,51 @@ def sweep_report(result: lloyd.KMeansResult, id_col: str = "id") -> DataFrame:
         "k",
         F.concat(F.lit("("), F.col("k").cast("string"), F.lit(","), F.array_join(F.transform("cs", lambda c: c["members"]), ","), F.lit(")")).alias("report"),
     )
+
+
+def pairwise_agreement(result: lloyd.KMeansResult, run_pairs: list[tuple[int, int]]) -> DataFrame:
+    """Adjusted Rand index between the assignments of each given pair of runs.
+
+    Each vector's assignments in all runs come out of one row, so the pairs
+    of runs are formed inside the row and only the contingency counts
+    ``(pair, cluster in a, cluster in b)`` are aggregated (partially, before
+    the shuffle); no pairs of documents are ever formed.
+    """
+    if any(r.group is not None for r in result.runs):
+        raise ValueError("agreement needs runs over the same documents; these runs are restricted to groups")
+    order = {r.run_id: i + 1 for i, r in enumerate(sorted(result.runs, key=lambda r: r.run_id))}
+    pairs = F.array(
+        *[F.struct(F.lit(a).cast("bigint").alias("a"), F.lit(b).cast("bigint").alias("b"), F.lit(order[a]).alias("ia"), F.lit(order[b]).alias("ib")) for a, b in run_pairs]
+    )
+    lists = result.assignment_lists()
+    cells = lists.select(
+        F.inline(
+            F.transform(
+                pairs,
+                lambda p: F.struct(
+                    p["a"].alias("run_a"),
+                    p["b"].alias("run_b"),
+                    F.element_at("runs", p["ia"])["cluster_id"].alias("ca"),
+                    F.element_at("runs", p["ib"])["cluster_id"].alias("cb"),
+                ),
+            )
+        )
+    )
+    table = cells.groupBy("run_a", "run_b", "ca", "cb").agg(F.count("*").alias("n"))
+
+    def choose2(c):
+        return c * (c - 1) / 2.0
+
+    rows_a = table.groupBy("run_a", "run_b", "ca").agg(F.sum("n").alias("n")).groupBy("run_a", "run_b").agg(F.sum(choose2(F.col("n"))).alias("sa"))
+    rows_b = table.groupBy("run_a", "run_b", "cb").agg(F.sum("n").alias("n")).groupBy("run_a", "run_b").agg(F.sum(choose2(F.col("n"))).alias("sb"))
+    cells_sum = table.groupBy("run_a", "run_b").agg(F.sum(choose2(F.col("n"))).alias("sij"), F.sum("n").alias("n_docs"))
+    joined = cells_sum.join(rows_a, ["run_a", "run_b"]).join(rows_b, ["run_a", "run_b"])
+    expected = F.col("sa") * F.col("sb") / choose2(F.col("n_docs"))
+    top = F.col("sij") - expected
+    bottom = (F.col("sa") + F.col("sb")) / 2.0 - expected
+    return joined.select(
+        "run_a",
+        "run_b",
+        "n_docs",
+        F.when(bottom == 0, F.lit(1.0)).otherwise(top / bottom).alias("adjusted_rand"),
+    )

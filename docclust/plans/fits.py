@@ -9,7 +9,7 @@ from docclust.functions import text as tf
 from docclust.operators import assign as asg
 from docclust.operators import lloyd
 from docclust.operators.seeding import seed_lenient
-from docclust.operators.sweep import kmeans_sweep, labelled_assignments
+from docclust.operators.sweep import kmeans_sweep, labelled_assignments, pairwise_agreement
 from docclust.plans.common import (
     archive_fit,
     cached,
@@ -126,6 +126,17 @@ def kmeans_sweep_random(spark: SparkSession, tables_dir: str, seed: int = 0) ->
     return labelled_assignments(_post_sweep(spark, tables_dir, "k_random.txt", seed)).select("run_id", "k", "id", "cluster_id")
 
 
+def random_sweep_agreement(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """How much the random start matters: adjusted Rand index between random-sweep runs of equal k."""
+    result = _post_sweep(spark, tables_dir, "k_random.txt", seed)
+    ks = {r.run_id: r.k for r in result.runs}
+    pairs = [(a, b) for a in sorted(ks) for b in sorted(ks) if a < b and ks[a] == ks[b]]
+    if not pairs:
+        return spark.createDataFrame([], "run_a bigint, run_b bigint, k int, n_docs bigint, adjusted_rand double")
+    labels = F.broadcast(spark.createDataFrame([(a, int(ks[a])) for a in ks], "run_a bigint, k int"))
+    return pairwise_agreement(result, pairs).join(labels, "run_a").select("run_a", "run_b", "k", "n_docs", "adjusted_rand")
+
+
 def kmeans_sweep_messy(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """Sweep over the post corpus driven by a hand-edited run file."""
     return labelled_assignments(_post_sweep(spark, tables_dir, "k_messy.txt", seed)).select("run_id", "k", "id", "cluster_id")

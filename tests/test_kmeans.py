@@ -283,3 +283,30 @@ def test_missing_vector_counts_as_zero(spark):
     means = {r["cluster_id"]: r["centroid"] for r in cen.update_centroids(members).collect()}
     assert means[0] == pytest.approx([4.0 / 3, 1.0 / 3])
     assert res.runs[0].n_undefined == 1
+
+
+def test_pairwise_agreement_equals_pair_counting(spark):
+    from itertools import combinations
+
+    from docclust.operators.sweep import pairwise_agreement
+
+    rows = random_corpus(31, n=60)
+    runs = spark.createDataFrame([(0, 3, []), (1, 3, []), (2, 4, [])], "run_id bigint, k int, seed_ids array<string>")
+    res = kmeans_sweep(vectors(spark, rows), runs, seed=2)
+    labels = {}
+    for r in res.assignments.collect():
+        labels.setdefault(r["run_id"], {})[r["id"]] = r["cluster_id"]
+    got = {(r["run_a"], r["run_b"]): r["adjusted_rand"] for r in pairwise_agreement(res, [(0, 1), (0, 2)]).collect()}
+
+    def ari(a, b):
+        ids = sorted(a)
+        pairs = list(combinations(ids, 2))
+        both = sum(1 for x, y in pairs if a[x] == a[y] and b[x] == b[y])
+        in_a = sum(1 for x, y in pairs if a[x] == a[y])
+        in_b = sum(1 for x, y in pairs if b[x] == b[y])
+        expected = in_a * in_b / len(pairs)
+        bottom = (in_a + in_b) / 2 - expected
+        return 1.0 if bottom == 0 else (both - expected) / bottom
+
+    for (a, b), value in got.items():
+        assert value == pytest.approx(ari(labels[a], labels[b]))
