@@ -110,19 +110,30 @@ FROM a
 READ_RUN_SPECS = """
 WITH parsed AS (
   SELECT file_name, line_no - 1 AS run_id,
-         regexp_replace(split_part(line, '|', 1), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS k_text,
+         regexp_replace(split_part(line, '|', 1), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS k_text,
          CASE WHEN contains(line, '|') THEN string_split(line, '|')[-1] ELSE '' END AS ids_text
   FROM run_specs
 ), typed AS (
   SELECT file_name, run_id,
          CASE WHEN regexp_full_match(k_text, '[+-]?[0-9]+') THEN TRY_CAST(k_text AS INTEGER) END AS k,
-         list_filter(list_transform(string_split(ids_text, ','), lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), lambda x: x <> '') AS seed_ids
+         list_filter(list_transform(string_split(ids_text, ','), lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), lambda x: x <> '') AS seed_ids
   FROM parsed
 )
 SELECT file_name, run_id, k, seed_ids FROM typed
 WHERE file_name NOT IN (SELECT file_name FROM typed WHERE k IS NULL)
 """
 
+RUN_SPEC_FAILURES = """
+WITH k AS (
+  SELECT file_name, line_no,
+         regexp_replace(split_part(line, '|', 1), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS k_text
+  FROM run_specs
+)
+SELECT file_name, min(line_no) AS first_bad_line, count(*) AS n_bad_lines
+FROM k WHERE NOT regexp_full_match(k_text, '[+-]?[0-9]+') OR TRY_CAST(k_text AS INTEGER) IS NULL
+GROUP BY file_name
+"""
+
 VALIDATE_RUN_SEEDS = f"""
 WITH runs AS ({READ_RUN_SPECS}),
 entries AS (
@@ -351,6 +362,7 @@ ORACLES = {
     "clustering_sse": CLUSTERING_SSE,
     "read_run_specs": READ_RUN_SPECS,
     "validate_run_seeds": VALIDATE_RUN_SEEDS,
+    "run_spec_failures": RUN_SPEC_FAILURES,
     "kmeans_fit_archive": KMEANS_FIT_ARCHIVE,
     "resume_interrupted_fit": KMEANS_FIT_ARCHIVE,
     "write_clusters": WRITE_CLUSTERS,
