@@ -40,9 +40,10 @@ def vectorize_rows(docs: DataFrame, output_dir: str, num_features: int = 50) ->
     """Vectorize ``id, content`` and write ``vectors`` and ``bucket_weights`` below ``output_dir``."""
     spark = docs.sparkSession
     sinks.require_new(spark, output_dir)
-    vectors, model = feat.vectorize(docs, "content", num_features)
+    vectors, model = feat.vectorize(docs, "content", num_features, cache=True)
     vectors.select("id", "features").write.mode("errorifexists").parquet(f"{output_dir}/vectors")
     model.idf.write.mode("errorifexists").parquet(f"{output_dir}/bucket_weights")
+    vectors.unpersist()
     return spark.read.parquet(f"{output_dir}/vectors")
 
 
@@ -84,6 +85,7 @@ def sweep_rows(docs: DataFrame, runs: DataFrame, output_dir: str, seed: int = 0,
     report = sweep_report(result)
     sinks.write_sweep_report(report, output_dir)
     result.unpersist()
+    vectors.unpersist()
     lines = sinks.read_sweep_report(spark, output_dir)
     labels = F.broadcast(result.summary.select("run_id", "k"))
     return lines.join(labels, "run_id").select("run_id", "k", F.col("line").alias("report"))
