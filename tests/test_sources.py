@@ -158,3 +158,11 @@ def test_read_dump_lines_numbers_lines_across_splits(spark, scratch):
     lines = {name: body.lstrip("\ufeff").split("\n") for name, body in texts.items()}
     want = sorted((name, i + 1, line) for name, ls in lines.items() for i, line in enumerate(ls) if not (line == "" and i == len(ls) - 1))
     assert got == want
+
+
+def test_read_posts_raw_attributes(spark, scratch):
+    write(f"{scratch}/x.v2.xml", '<posts>\n  <row Id="007" Body="a &amp;amp; b&#xA;c\td" />\n  <row PostTypeId="2" />\n</posts>')
+    got = sorted((tuple(r) for r in src.read_posts(spark, scratch).collect()), key=repr)
+    assert got == sorted([("x.v2.xml", "007", None, "a &amp; b\nc d"), ("x.v2.xml", None, "2", None)], key=repr)
+    ids = sorted(r["id"] for r in src.with_doc_id(src.read_posts(spark, scratch)).collect())
+    assert ids == ["x----2", "x--007--"]
