@@ -112,10 +112,10 @@ class BpeTables:
         """Encoder of whole texts, which are first split by ``pattern``."""
         split = regex.compile(pattern)
 
-        def encode(stretches: list[str]) -> Iterator[np.ndarray]:
+        def encode(stretches: list[str]) -> list[bytes]:
             cut = [[p.encode() for p in split.findall(s)] for s in stretches]
-            ids = self.encode_pieces(list({p for pieces in cut for p in pieces}))
-            return (np.concatenate([ids[p] for p in pieces]) for pieces in cut)
+            ids = {p: i.astype("<i4").tobytes() for p, i in self.encode_pieces(list({p for pieces in cut for p in pieces})).items()}
+            return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
 
         return StretchEncoder(encode)
 

@@ -10,21 +10,29 @@ words repeat all the time, and a dictionary answers for them.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 
 #: Unicode's white space, as tokenizers' split patterns mean it; Python's \\s also takes the separators 1C to 1F.
 _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
+_BLANKS = [chr(c) for c in range(0x3001) if re.match(f"[{_BLANK}]", chr(c))]
 _REMEMBERED = 400_000
 _CHARS_AT_ONCE = 1 << 22
 
 
+def stretches(text: str) -> list[str]:
+    """The stretches of a text; where no blank stands before a space, cutting before every space does the same faster."""
+    if text.endswith(" ") or any(blank + " " in text for blank in _BLANKS):
+        return _STRETCH.findall(text)
+    return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _STRETCH.findall(text)
+
+
 class StretchEncoder:
-    """Token ids of texts, from a function that encodes a list of distinct stretches."""
+    """Token ids of texts, from a function that turns distinct stretches into their ids as 32-bit little-endian bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int] | np.ndarray]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
 
@@ -43,8 +51,14 @@ class StretchEncoder:
     def _some(self, texts: list[str]) -> list[np.ndarray]:
         if len(self._known) > _REMEMBERED:
             self._known.clear()
-        cut = [_STRETCH.findall(text) for text in texts]
+        cut = [stretches(text) if text else [] for text in texts]
         new = list(set().union(*cut).difference(self._known))
         known = self._known
-        known.update(zip(new, (np.asarray(ids, "<i4").tobytes() for ids in self._encode(new))))
-        return [np.frombuffer(b"".join(map(known.__getitem__, stretches)), "<i4") for stretches in cut]
+        known.update(zip(new, self._encode(new)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, one)), "<i4") for one in cut]
+
+
+def slices(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The ids cut at the given ends, each part as 32-bit little-endian bytes."""
+    data, at = ids.astype("<i4").tobytes(), [0, *(4 * ends).tolist()]
+    return [data[a:b] for a, b in zip(at, at[1:])]

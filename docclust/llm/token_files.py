@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import numpy as np
@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docclust.llm.pretokens import StretchEncoder
+from docclust.llm.pretokens import StretchEncoder, slices
 from docclust.llm.shared import saved, text_of
 from docclust.session import scratch_path
 
 _MARK = int.from_bytes(b"tokbits1", "little")
 BLOCK = 1 << 16
+_JOINED = 1000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -102,6 +103,34 @@ class TokenFileReader:
         return ids[start - first * self._block :][:count]
 
 
+def stretch_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """Encoder of stretches with a byte-level tokenizer.
+
+    Calls cost far more than characters, so ordinary stretches (a space and a
+    word) are joined and encoded together. Every character of a byte-level
+    token stands for one byte, so the tokens' lengths tell where each
+    stretch ends.
+    """
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, number in vocabulary.items():
+        lengths[number] = len(token)
+
+    def encode(stretches: list[str]) -> list[bytes]:
+        plain = [s for s in stretches if len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace()]
+        found = {}
+        groups = [plain[i : i + _JOINED] for i in range(0, len(plain), _JOINED)]
+        for group, one in zip(groups, tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(one.ids)
+            ends = np.cumsum([len(s.encode()) for s in group])
+            found.update(zip(group, slices(ids, np.searchsorted(np.cumsum(lengths[ids]), ends) + 1)))
+        rest = [s for s in stretches if s not in found]
+        found.update((s, np.array(one.ids, "<i4").tobytes()) for s, one in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+        return [found[s] for s in stretches]
+
+    return encode
+
+
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text and write its ids, each text closed by ``end_id``, in ascending order of ids.
 
@@ -121,7 +150,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.encode_special_tokens = True
-        encoder = StretchEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        encoder = StretchEncoder(stretch_ids(tokenizer))
         writer, name = None, f"{folder}/{uuid.uuid4().hex}.tokens"
         for batch in batches:
             if writer is None:
