@@ -92,7 +92,7 @@ def mix(docs: DataFrame, levels: int = 4, block_words: int = 200_000, seed: int
     # A missing source is a source of its own; the hash stands for the name in all joins.
     source_key = F.xxhash64(F.col(source_col).isNull(), F.col(source_col))
     sizes = saved(docs.select(F.col(source_col).alias("source"), source_key.alias("source_key"), size.alias("size"), key.alias("key")), "sizes")
-    passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)).cast("int")
+    passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     sources = source_targets(sizes, **targets).select(
         F.xxhash64(F.col("source").isNull(), "source").alias("source_key"),
         "source_size",
