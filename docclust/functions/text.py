@@ -74,7 +74,7 @@ def split_tokens(content: str | Column) -> Column:
     and a string of separators only, which :func:`fix_blank_tokens` tells apart.
     """
     text = F.lower(F.coalesce(_col(content), F.lit("")))
-    return F.split(F.regexp_replace(text, _SEPARATORS + "+\\z", ""), _SEPARATORS, -1)
+    return F.split(F.rtrim(text, F.lit(" \t\n\x0b\f\r")), _SEPARATORS, -1)
 
 
 def fix_blank_tokens(split: str | Column, content: str | Column) -> Column:

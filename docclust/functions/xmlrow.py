@@ -48,24 +48,32 @@ def classify_line(line: str | None) -> tuple[str, dict | None]:
     return "row", seen[0][1]
 
 
-def parse_file(text: str) -> list[dict]:
-    """Attributes of every direct ``row`` child of the root; raises on malformed XML."""
-    s = text.strip(_XML_SPACE)
-    if s.startswith("\ufeff"):
-        s = s[1:].strip(_XML_SPACE)
-    parser = xml.parsers.expat.ParserCreate()
-    rows: list[dict] = []
-    depth = [0]
-
-    def start(name, attrs):
-        depth[0] += 1
-        if depth[0] == 2 and name == "row":
-            rows.append(attrs)
-
-    def end(name):
-        depth[0] -= 1
-
-    parser.StartElementHandler = start
-    parser.EndElementHandler = end
-    parser.Parse(s, True)
-    return rows
+class FileParser:
+    """Reads one dump file piece by piece; raises ``ExpatError`` where it is not well-formed XML."""
+
+    def __init__(self):
+        self._parser = xml.parsers.expat.ParserCreate()
+        self._parser.StartElementHandler = self._start
+        self._parser.EndElementHandler = self._end
+        self._depth, self._begun, self._rows = 0, False, []
+
+    def _start(self, name: str, attrs: dict) -> None:
+        self._depth += 1
+        if self._depth == 2 and name == "row":
+            self._rows.append(attrs)
+
+    def _end(self, name: str) -> None:
+        self._depth -= 1
+
+    def feed(self, text: str, last: bool = False) -> list[dict]:
+        """Attributes of the direct ``row`` children of the root that begin in this piece.
+
+        White space and a byte-order mark before the content are skipped.
+        """
+        if not self._begun:
+            text = clean_line(text) + ("\n" if text.endswith("\n") else "")
+            self._begun = bool(text.strip(_XML_SPACE))
+            text = text if self._begun else ""
+        self._rows = []
+        self._parser.Parse(text, last)
+        return self._rows

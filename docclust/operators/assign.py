@@ -1,28 +1,22 @@
-"""Nearest-centroid assignment as built-in SQL expressions.
+"""Nearest-centroid assignment and distances to centroids.
 
-Centroids are few (one per seed) and are collected and inlined into the plan
-as a literal array, so every vector is scored in place: no join and no
-shuffle. These are the public operators; the Lloyd loop uses the NumPy
-kernel of :mod:`docclust.operators.kernel`, which applies the same rules.
+Centroids are few compared with the vectors: one per seed. They are collected
+and sent to the tasks with the function that scores a batch of vectors, so no
+vector is joined or shuffled. The Lloyd loop uses the same kernel.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docclust.functions.vectors import dot, norm
-
-# Centroids are inlined into the plan; more than this many numbers is a
-# model too large to ship with every task.
-MAX_INLINE_NUMBERS = 4_000_000
+from docclust.operators import kernel
 
 
 def _centroid_rows(centroids: DataFrame) -> list[tuple[int, list[float]]]:
     rows = centroids.select("cluster_id", F.col("centroid").cast("array<double>").alias("c")).orderBy("cluster_id").collect()
-    total = sum(len(r["c"]) for r in rows)
-    if total > MAX_INLINE_NUMBERS:
-        raise ValueError(f"{len(rows)} centroids with {total} numbers are too many to inline")
     return [(int(r["cluster_id"]), [float(x) for x in r["c"]]) for r in rows]
 
 
@@ -36,31 +30,27 @@ def dedupe_centroids(rows: list[tuple[int, list[float]]], tie_break: str) -> lis
     return sorted(keep.values())
 
 
-def _literal(rows: list[tuple[int, list[float]]]) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(cid).cast("int").alias("cluster_id"),
-                F.array(*[F.lit(x) for x in c]).alias("c"),
-                F.lit(sum(x * x for x in c) ** 0.5).alias("cn"),
-            )
-            for cid, c in rows
-        ]
-    )
+def _arrays(rows: list[tuple[int, list[float]]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([cid for cid, _ in rows], np.int32), np.array([c for _, c in rows], np.float64).reshape(len(rows), -1)
+
+
+def _distances(features: Column, rows: list[tuple[int, list[float]]]) -> Column:
+    """Array of (cluster_id, distance) to every centroid; the distance is null for a zero norm."""
+    ids, C = _arrays(rows)
 
+    @F.arrow_udf("array<struct<cluster_id:int,distance:double>>")
+    def to_all(f: pa.Array) -> pa.Array:
+        X = kernel.dense_matrix(f, C.shape[1])
+        d = kernel.cosine_matrix(X, np.sqrt((X * X).sum(axis=1)), C).ravel()
+        items = pa.StructArray.from_arrays([pa.array(np.tile(ids, len(X))), pa.array(d, mask=np.isnan(d))], names=["cluster_id", "distance"])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(X) + 1, dtype=np.int32) * len(ids)), items)
 
-def _distance(features: Column, fn: Column, cent: Column) -> Column:
-    denom = fn * cent["cn"]
-    return F.lit(1.0) - F.try_divide(dot(features, cent["c"]), F.when(denom != 0, denom))
+    return to_all(features.cast("array<double>"))
 
 
 def cosine_distances(vectors: DataFrame, centroids: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
     """Every vector against every centroid: ``<id_col>, cluster_id, distance`` (null for a zero norm)."""
-    lit = _literal(_centroid_rows(centroids))
-    f = F.col(features_col).cast("array<double>")
-    scored = vectors.select(id_col, f.alias("__f")).withColumn("__fn", norm("__f"))
-    pairs = F.transform(lit, lambda c: F.struct(c["cluster_id"].alias("cluster_id"), _distance(F.col("__f"), F.col("__fn"), c).alias("distance")))
-    return scored.select(id_col, F.inline(pairs))
+    return vectors.select(id_col, F.inline(_distances(F.col(features_col), _centroid_rows(centroids))))
 
 
 def nearest_centroid(features: Column, rows: list[tuple[int, list[float]]], tie_break: str = "first") -> Column:
@@ -70,23 +60,15 @@ def nearest_centroid(features: Column, rows: list[tuple[int, list[float]]], tie_
     highest cluster id; with no defined distance the lowest id wins and the
     distance is null.
     """
-    lit = _literal(rows)
-    f = features.cast("array<double>")
-    fn = norm(f)
-    inf = F.lit(float("inf"))
+    ids, C = _arrays(rows)
 
-    def score(c):
-        d = _distance(f, fn, c)
-        tie = c["cluster_id"] if tie_break == "first" else -c["cluster_id"]
-        return F.struct(
-            F.coalesce(d, inf).alias("key"),
-            F.when(d.isNull(), c["cluster_id"]).otherwise(tie).alias("tie"),
-            c["cluster_id"].alias("cluster_id"),
-            d.alias("distance"),
-        )
+    @F.arrow_udf("struct<cluster_id:int,distance:double>")
+    def nearest(f: pa.Array) -> pa.Array:
+        X = kernel.dense_matrix(f, C.shape[1])
+        pos, best = kernel.nearest(X, np.sqrt((X * X).sum(axis=1)), C, tie_break)
+        return pa.StructArray.from_arrays([pa.array(ids[pos]), pa.array(best, mask=np.isnan(best))], names=["cluster_id", "distance"])
 
-    best = F.array_min(F.transform(lit, score))
-    return F.struct(best["cluster_id"].alias("cluster_id"), best["distance"].alias("distance"))
+    return nearest(features.cast("array<double>"))
 
 
 def assign_clusters(
@@ -114,15 +96,13 @@ def assignment_margins(members: DataFrame, centroids: DataFrame, id_col: str = "
     are the ones the assignment used. ``margin = second - best``; both are
     null when undefined, and ``second`` only counts defined distances.
     """
-    lit = _literal(_centroid_rows(centroids))
-    scored = members.select(id_col, "cluster_id", F.col(features_col).cast("array<double>").alias("__f")).withColumn("__fn", norm("__f"))
-    dists = F.transform(lit, lambda c: F.struct(c["cluster_id"].alias("cid"), _distance(F.col("__f"), F.col("__fn"), c).alias("d")))
-    mine = F.filter(F.col("__d"), lambda x: x["cid"] == F.col("cluster_id"))
-    others = F.filter(F.col("__d"), lambda x: (x["cid"] != F.col("cluster_id")) & x["d"].isNotNull())
-    out = scored.withColumn("__d", dists).select(
+    scored = members.select(id_col, "cluster_id", _distances(F.col(features_col), _centroid_rows(centroids)).alias("__d"))
+    mine = F.filter(F.col("__d"), lambda x: x["cluster_id"] == F.col("cluster_id"))
+    others = F.filter(F.col("__d"), lambda x: (x["cluster_id"] != F.col("cluster_id")) & x["distance"].isNotNull())
+    out = scored.select(
         id_col,
         "cluster_id",
-        F.element_at(mine, 1)["d"].alias("best"),
-        F.array_min(F.transform(others, lambda x: x["d"])).alias("second"),
+        F.get(mine, 0)["distance"].alias("best"),
+        F.array_min(F.transform(others, lambda x: x["distance"])).alias("second"),
     )
     return out.withColumn("margin", F.col("second") - F.col("best"))

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from docclust.operators.lloyd import default_tol
 
-# Up to this many coordinates the mean is one avg() per coordinate inside a
-# single hash aggregate; wider vectors are exploded to (coordinate, value).
-PER_COLUMN_MEAN_LIMIT = 256
-
-
 def _keys(df: DataFrame) -> list[str]:
     return ["run_id", "cluster_id"] if "run_id" in df.columns else ["cluster_id"]
 
@@ -39,11 +34,6 @@ def update_centroids(members: DataFrame, features_col: str = "features") -> Data
     keys = _keys(members)
     f = F.col(features_col).cast("array<double>")
     dim = members.select(F.max(F.size(f))).first()[0] or 0
-    if dim <= PER_COLUMN_MEAN_LIMIT:
-        return members.groupBy(*keys).agg(
-            F.count("*").alias("n_members"),
-            F.array(*[F.avg(F.coalesce(f[i], F.lit(0.0))) for i in range(dim)]).alias("centroid"),
-        )
     filled = F.coalesce(f, F.array_repeat(F.lit(0.0), F.lit(dim)))
     exploded = members.select(*keys, F.posexplode(filled).alias("pos", "v"))
     means = exploded.groupBy(*keys, "pos").agg(F.avg("v").alias("v"), F.count("*").alias("n"))

@@ -34,12 +34,13 @@ def upsert_latest(base: DataFrame, delta: DataFrame) -> DataFrame:
     """One row per id from ``base`` and ``delta`` (both in corpus layout): the newest version wins.
 
     Newest means the latest ``last_activity_date`` (null is oldest); on equal
-    times a ``delta`` row beats a ``base`` row. This is one partially
+    times a ``delta`` row beats a ``base`` row, and a hash of the row decides
+    between equals. This is one partially
     aggregated ``max_by`` per id, so hot ids are combined before the shuffle,
     and applying the same delta twice gives the same table.
     """
     rows = base.unionByName(delta)
-    order = F.struct(F.col("last_activity_date"), (F.col("source") == "delta").cast("int"))
+    order = F.struct(F.col("last_activity_date"), (F.col("source") == "delta").cast("int"), F.xxhash64(*CORPUS_COLUMNS))
     payload = F.struct(*[F.col(c) for c in CORPUS_COLUMNS])
     latest = rows.groupBy("id").agg(F.max_by(payload, order).alias("__r"))
     return latest.select("__r.*")

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SUM_CHUNK = 64
+# Centroids that are compared with a batch at a time, so memory does not grow with their number.
+CENTROID_BLOCK = 1024
 
 
 def dense_matrix(features: pa.Array, dim: int | None = None) -> np.ndarray:
@@ -45,26 +47,28 @@ def nearest(X: np.ndarray, xn: np.ndarray, C: np.ndarray, tie: str) -> tuple[np.
     one; equal distances go to the first or last position by ``tie``; a row
     with no defined distance goes to position 0 with distance NaN.
     """
-    b, m = X.shape[0], C.shape[0]
-    if b == 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0)
-    cn = np.sqrt((C * C).sum(axis=1))
-    denom = xn[:, None] * cn[None, :]
-    undefined = denom == 0
-    with np.errstate(divide="ignore", invalid="ignore"):
-        dist = 1.0 - (X @ C.T) / np.where(undefined, 1.0, denom)
-    key = np.where(undefined, np.inf, dist)
-    if tie == "first":
-        pos = key.argmin(axis=1)
-    else:
-        pos = (m - 1) - key[:, ::-1].argmin(axis=1)
-    none_defined = undefined.all(axis=1)
-    pos[none_defined] = 0
-    best = key[np.arange(b), pos]
-    best[none_defined] = np.nan
+    pos, best = np.zeros(X.shape[0], dtype=np.int64), np.full(X.shape[0], np.inf)
+    rows = np.arange(X.shape[0])
+    for start in range(0, C.shape[0], CENTROID_BLOCK):
+        key = cosine_matrix(X, xn, C[start : start + CENTROID_BLOCK])
+        key[np.isnan(key)] = np.inf
+        if tie == "first":
+            at = key.argmin(axis=1)
+        else:
+            at = (key.shape[1] - 1) - key[:, ::-1].argmin(axis=1)
+        found = key[rows, at]
+        better = (found < best) if tie == "first" else (found <= best) & (found < np.inf)
+        pos[better], best[better] = start + at[better], found[better]
+    best[np.isinf(best)] = np.nan
     return pos, best
 
 
+def cosine_matrix(X: np.ndarray, xn: np.ndarray, C: np.ndarray) -> np.ndarray:
+    """Cosine distance of every row of ``X`` (norms ``xn``) to every row of ``C``; NaN where a norm is zero."""
+    denom = xn[:, None] * np.sqrt((C * C).sum(axis=1))[None, :]
+    return np.where(denom == 0, np.nan, 1.0 - (X @ C.T) / np.where(denom == 0, 1.0, denom))
+
+
 def _runs_by_row_set(groups, model: list[dict], rows: int):
     """Pairs (run, row indices) for the runs that have rows in this batch.
 
@@ -114,8 +118,9 @@ def partial_sums(batches, model: list[dict], dim: int, features_col: str, group_
             pos, best = nearest(Xr, xn if idx.size == X.shape[0] else xn[idx], run["C"], run["tie"])
             sums, counts, sse, undef = acc[run["run_id"]]
             m = len(run["ids"])
-            onehot = (pos[None, :] == np.arange(m)[:, None]).astype(np.float64)
-            sums += onehot @ Xr
+            order = np.argsort(pos, kind="stable")
+            starts = np.flatnonzero(np.diff(pos[order], prepend=-1))
+            sums[pos[order][starts]] += np.add.reduceat(Xr[order], starts, axis=0)
             counts += np.bincount(pos, minlength=m)
             defined = ~np.isnan(best)
             sse += np.bincount(pos[defined], weights=best[defined] ** 2, minlength=m)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docclust.operators import kernel
+from docclust.session import spread
 from docclust.sources.sinks import path_exists
 
 HISTORY_SCHEMA = T.StructType(
@@ -154,13 +155,13 @@ class KMeansResult:
         return self.spark.createDataFrame(self.history_rows, HISTORY_SCHEMA)
 
     def with_centroids(self) -> DataFrame:
-        """Assignments joined with the centroid each vector was assigned to (broadcast: one row per cluster)."""
-        return self.assignments.join(F.broadcast(self.centroids), ["run_id", "cluster_id"], "left")
+        """Assignments joined with the centroid each vector was assigned to."""
+        return self.assignments.join(self.centroids, ["run_id", "cluster_id"], "left")
 
     def with_features(self) -> DataFrame:
         """Assignments with each vector's features and its centroid, from one scan of the vectors."""
         return assign_dataframe(self.data, self._model, self.id_col, self.features_col, None, keep_features=True).join(
-            F.broadcast(self.centroids), ["run_id", "cluster_id"], "left"
+            self.centroids, ["run_id", "cluster_id"], "left"
         )
 
     def score(self, df: DataFrame, keep: tuple[str, ...] = (), group_col: str | None = None) -> DataFrame:
@@ -209,13 +210,7 @@ def _live_model(runs: list[RunState], tie_break: str) -> list[dict]:
     return model
 
 
-# Per-partition partial sums are collected straight to the driver while
-# partitions x clusters x coordinates stays under this many numbers (a few
-# tens of MB); above it they are summed by a Spark aggregation first.
-DIRECT_COLLECT_NUMBERS = 4_000_000
-
-
-def _step(data: DataFrame, model: list[dict], dim: int, features_col: str, group_col: str | None, partitions: int) -> dict:
+def _step(data: DataFrame, model: list[dict], dim: int, features_col: str, group_col: str | None) -> dict:
     cols = [features_col] + ([group_col] if group_col else [])
     schema = "run_id long, cluster_id int, chunk int, n long, sse double, n_undefined long, sums array<double>"
 
@@ -224,21 +219,13 @@ def _step(data: DataFrame, model: list[dict], dim: int, features_col: str, group
 
     parts = data.select(*cols).mapInArrow(fold, schema)
     width = min(kernel.SUM_CHUNK, max(dim, 1))
-    chunks = -(-max(dim, 1) // kernel.SUM_CHUNK)
-    clusters = sum(len(run["ids"]) for run in model)
-    if partitions * clusters * chunks * kernel.SUM_CHUNK <= DIRECT_COLLECT_NUMBERS:
-        rows = [(r["run_id"], r["cluster_id"], r["chunk"], r["n"], r["sse"], r["n_undefined"], r["sums"]) for r in parts.collect()]
-    else:
-        agg = parts.groupBy("run_id", "cluster_id", "chunk").agg(
-            F.sum("n").alias("n"),
-            F.sum("sse").alias("sse"),
-            F.sum("n_undefined").alias("n_undefined"),
-            *[F.sum(F.get(F.col("sums"), j)).alias(f"s{j}") for j in range(width)],
-        )
-        rows = [
-            (r["run_id"], r["cluster_id"], r["chunk"], r["n"], r["sse"], r["n_undefined"], [r[f"s{j}"] for j in range(width)])
-            for r in agg.collect()
-        ]
+    agg = parts.groupBy("run_id", "cluster_id", "chunk").agg(
+        F.sum("n").alias("n"),
+        F.sum("sse").alias("sse"),
+        F.sum("n_undefined").alias("n_undefined"),
+        F.array(*[F.sum(F.get(F.col("sums"), j)) for j in range(width)]).alias("sums"),
+    )
+    rows = agg.select("run_id", "cluster_id", "chunk", "n", "sse", "n_undefined", "sums").collect()
     out: dict = {}
     for run_id, cluster_id, chunk, n, sse, n_undefined, sums in rows:
         key = (int(run_id), int(cluster_id))
@@ -288,7 +275,7 @@ def assign_dataframe(
 
 
 def prepare_vectors(vectors: DataFrame, id_col: str = "id", features_col: str = "features", group_col: str | None = None) -> DataFrame:
-    """Cache the columns the loop reads (features as doubles), spread over the cores, and materialize them.
+    """Cache the columns the loop reads (features as doubles) and materialize them.
 
     Seed lookups and every iteration then read the cached vectors instead of
     recomputing them. Lost cache blocks are rebuilt from lineage.
@@ -297,10 +284,7 @@ def prepare_vectors(vectors: DataFrame, id_col: str = "id", features_col: str =
         return vectors
     cols = [id_col, features_col] + ([group_col] if group_col else [])
     data = vectors.select(*cols).withColumn(features_col, F.col(features_col).cast("array<double>"))
-    parallelism = vectors.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < parallelism:
-        data = data.repartition(parallelism)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
     data.count()
     return data
 
@@ -393,14 +377,13 @@ def kmeans(
     dim = int(states[0].C.shape[1])
     tol_value = default_tol(dim) if tol is None else float(tol)
     steps_here = 0
-    partitions = data.rdd.getNumPartitions()
     while True:
         active = [r for r in states if not r.done]
         if not active or (pause_after is not None and steps_here >= pause_after):
             break
         t0 = time.perf_counter()
         model = _live_model(active, tie_break)
-        stats = _step(data, model, dim, features_col, group_col, partitions)
+        stats = _step(data, model, dim, features_col, group_col)
         seconds = time.perf_counter() - t0
         steps_here += 1
         for run in active:

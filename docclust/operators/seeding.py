@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Seed lists are hand-made files; above this many lines the lookup is a
-# shuffle join instead of a broadcast one.
-BROADCAST_SEED_LIMIT = 1_000_000
-
-# Every task holds all centroids of a fit, so a seed lookup that matches
-# more rows than this (say, an id repeated across a large part of the
-# corpus) is refused instead of being collected.
-MAX_CENTROIDS = 100_000
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_SEED_LIMIT) -> DataFrame:
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def seed_lenient(vectors: DataFrame, seed_ids: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
     """Every vector whose id equals a seed id becomes a centroid; unknown ids are dropped.
 
@@ -29,15 +14,12 @@ def seed_lenient(vectors: DataFrame, seed_ids: DataFrame, id_col: str = "id", fe
     from 0. Fails when nothing matches.
     """
     lines = seed_ids.select(F.col("id").alias("__seed")).distinct()
-    matched = vectors.join(maybe_broadcast(lines), F.col(id_col) == F.col("__seed"), "left_semi").select(
+    matched = vectors.join(lines, F.col(id_col) == F.col("__seed"), "left_semi").select(
         id_col, F.col(features_col).cast("array<double>").alias("centroid")
     )
-    found = matched.limit(MAX_CENTROIDS + 1).count()
-    if found == 0:
-        raise ValueError("no seed id matches a document")
-    if found > MAX_CENTROIDS:
-        raise ValueError(f"seed ids match more than {MAX_CENTROIDS} documents; a fit cannot hold that many centroids")
     rows = matched.orderBy(id_col, "centroid").collect()
+    if not rows:
+        raise ValueError("no seed id matches a document")
     spark = vectors.sparkSession
     schema = f"cluster_id int, {id_col} {dict(vectors.dtypes)[id_col]}, centroid array<double>"
     return spark.createDataFrame([(i, r[id_col], list(r["centroid"])) for i, r in enumerate(rows)], schema)
@@ -52,7 +34,7 @@ def seed_strict(unique_vectors: DataFrame, runs: DataFrame, id_col: str = "id",
     wanted = runs.select("run_id", F.posexplode("seed_ids").alias("cluster_id", "__seed"))
     wanted = wanted.select("run_id", F.col("cluster_id").cast("int"), "__seed")
     ids = wanted.select("__seed").distinct()
-    found = unique_vectors.join(maybe_broadcast(ids), F.col(id_col) == F.col("__seed"), "left_semi").select(
+    found = unique_vectors.join(ids, F.col(id_col) == F.col("__seed"), "left_semi").select(
         F.col(id_col).alias("__seed"), F.col(features_col).cast("array<double>").alias("centroid")
     )
     joined = wanted.join(found, "__seed", "left").select("run_id", "cluster_id", F.col("__seed").alias(id_col), "centroid")

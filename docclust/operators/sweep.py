@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from docclust.operators import lloyd
 from docclust.operators.seeding import seed_random, seed_strict
+from docclust.session import spread
 
 
 def one_row_per_id(vectors: DataFrame, id_col: str = "id", features_col: str = "features", extra: tuple[str, ...] = ()) -> DataFrame:
@@ -40,10 +41,7 @@ def kmeans_sweep(
     """
     extra = (group_col,) if group_col else ()
     data = one_row_per_id(vectors, id_col, features_col, extra) if dedupe else vectors.select(id_col, features_col, *extra)
-    parallelism = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < parallelism:
-        data = data.repartition(parallelism)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
     if "seed_ids" not in runs.columns:
         runs = runs.withColumn("seed_ids", F.array().cast("array<string>"))
     has_ids = F.size(F.coalesce("seed_ids", F.array())) > 0

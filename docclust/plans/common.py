@@ -8,27 +8,14 @@ from pyspark.sql import functions as F
 from docclust.operators import features as feat
 from docclust.operators import lloyd
 from docclust.operators.seeding import seed_lenient
+from docclust.session import spread
 from docclust.sources import posts as src
 from docclust.sources import seeds as seed_src
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over ``defaultParallelism`` partitions when it comes from fewer files than cores.
-
-    A small table stored as one file may hold a single row group, which the
-    scan cannot split, so one task would do all the work. Large tables come
-    in many files and keep the scan's own splits, so nothing big is
-    reshuffled.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if parallelism > 1 and len(df.inputFiles()) < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as Parquet under ``tables_dir`` (small tables spread over all cores)."""
-    return spread_small(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    """The table ``name`` stored as Parquet under ``tables_dir`` (spread if the session asks for it)."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def post_docs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,19 +19,22 @@ from docclust.sources import seeds as seed_src
 from docclust.sources import sinks
 
 
-def load_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def load_posts(spark: SparkSession, path: str, fmt: str = "parquet", quarantine: str | None = None) -> DataFrame:
     """Posts as documents ``id, content`` from a post-row table, XML dump files or dump line files.
 
     ``fmt`` is ``parquet`` (a table with ``file_name, post_id, post_type,
     body``), ``xml`` (whole dump files, read strictly) or ``lines`` (dump
-    files read line by line; malformed lines are left out).
+    files read line by line; malformed lines are written to the new folder
+    ``quarantine`` with their file and line number).
     """
     if fmt == "parquet":
         return src.posts_as_docs(spark.read.parquet(path))
     if fmt == "xml":
         return src.read_post_files(spark, path).select("id", "content")
     if fmt == "lines":
-        rows, _ = src.parse_dump_lines(src.read_dump_lines(spark, path))
+        rows, bad = src.parse_dump_lines(src.read_dump_lines(spark, path))
+        if quarantine:
+            bad.write.mode("errorifexists").parquet(quarantine)
         return rows.select("id", src.tf.strip_tags("body").alias("content"))
     raise ValueError(f"unknown posts format {fmt!r}")
 
@@ -49,7 +52,7 @@ def vectorize_rows(docs: DataFrame, output_dir: str, num_features: int = 50) ->
 
 def vectorize_job(spark: SparkSession, posts_path: str, output_dir: str, posts_format: str = "parquet") -> DataFrame:
     """Entry point: posts to stored vectors and bucket weights."""
-    return vectorize_rows(load_posts(spark, posts_path, posts_format), output_dir)
+    return vectorize_rows(load_posts(spark, posts_path, posts_format, f"{output_dir}_quarantine"), output_dir)
 
 
 def single_fit_rows(docs: DataFrame, seed_ids: DataFrame, output_dir: str, num_features: int = 50, max_iter: int = 100) -> DataFrame:
@@ -73,7 +76,7 @@ def single_fit_job(spark: SparkSession, seed_path: str, posts_path: str, output_
     """Entry point: seed file, posts location and a new output folder."""
     sinks.require_new(spark, output_dir)
     seeds = seed_src.read_seed_ids(spark, seed_path).select("id")
-    return single_fit_rows(load_posts(spark, posts_path, posts_format), seeds, output_dir)
+    return single_fit_rows(load_posts(spark, posts_path, posts_format, f"{output_dir}_quarantine"), seeds, output_dir)
 
 
 def sweep_rows(docs: DataFrame, runs: DataFrame, output_dir: str, seed: int = 0, num_features: int = 50, max_iter: int = 200) -> DataFrame:
@@ -105,5 +108,5 @@ def sweep_job(spark: SparkSession, input_dir: str, output_dir: str, posts_format
     names = sorted(r["file_name"] for r in runs.select("file_name").distinct().collect())
     if len(names) > 1:
         runs = runs.withColumn("run_id", (F.row_number().over(Window.orderBy("file_name", "run_id")) - 1).cast("long"))
-    docs = load_posts(spark, f"{input_dir}/data", posts_format)
+    docs = load_posts(spark, f"{input_dir}/data", posts_format, f"{output_dir}_quarantine")
     return sweep_rows(docs, runs.drop("file_name"), output_dir, seed=seed)

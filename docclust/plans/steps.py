@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from docclust.functions import text as tf
 from docclust.operators import assign as asg
 from docclust.operators import centroids as cen
-from docclust.operators.seeding import maybe_broadcast
 from docclust.operators.seeding import seed_lenient as lenient
 from docclust.operators.seeding import seed_random as random_seeds
 from docclust.operators.seeding import seed_strict as strict
 from docclust.operators.sweep import one_row_per_id
 from docclust.plans.common import archive_vectors, center_list, run_file, table
+from docclust.session import scratch_path
 from docclust.sources import seeds as seed_src
 
 
@@ -23,8 +23,10 @@ def read_seed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_run_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs of every run file that parses (failing files are left out)."""
-    return seed_src.parse_run_specs(table(spark, tables_dir, "run_specs"))[0]
+    """Runs of every run file that parses; the failing files are written to a scratch table, one row each."""
+    runs, failures = seed_src.parse_run_specs(table(spark, tables_dir, "run_specs"))
+    failures.write.parquet(scratch_path(spark, "run-spec-failures"))
+    return runs
 
 
 def run_spec_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,13 +111,13 @@ def _corpus_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_run_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed seed id of every parsed run, and whether the run's corpus has it.
 
-    The few listed ids are broadcast into a semi-join over the corpus, so
-    only matching corpus ids are shuffled.
+    The few listed ids are semi-joined with the corpus, so only matching corpus
+    ids go on.
     """
     runs = read_run_specs(spark, tables_dir)
     entries = runs.select("file_name", "run_id", F.posexplode("seed_ids").alias("position", "seed_id"))
     entries = entries.withColumn("archive", F.col("file_name") == "k_archive.txt")
-    wanted = maybe_broadcast(entries.select(F.col("seed_id").alias("id"), "archive").distinct())
+    wanted = entries.select(F.col("seed_id").alias("id"), "archive").distinct()
     found = _corpus_ids(spark, tables_dir).join(wanted, ["id", "archive"], "left_semi").distinct()
     found = found.select(F.col("id").alias("seed_id"), "archive", F.lit(True).alias("found"))
     return entries.join(found, ["seed_id", "archive"], "left").select(
@@ -126,7 +128,7 @@ def validate_run_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def center_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every seed-file line with the number of corpus rows whose id equals it."""
     lines = table(spark, tables_dir, "center_lists").withColumn("archive", F.col("list_name").startswith("archive_"))
-    wanted = maybe_broadcast(lines.select(F.col("line").alias("id"), "archive").distinct())
+    wanted = lines.select(F.col("line").alias("id"), "archive").distinct()
     counts = _corpus_ids(spark, tables_dir).join(wanted, ["id", "archive"], "left_semi").groupBy("id", "archive").count()
     counts = counts.withColumnRenamed("id", "line")
     return lines.join(counts, ["line", "archive"], "left").select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(master: str = "local[*]", app_name: str = "docclust", **conf: str) -> SparkSession:
@@ -31,6 +31,16 @@ def get_session(master: str = "local[*]", app_name: str = "docclust", **conf: st
     return builder.getOrCreate()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows over ``spark.docclust.scanPartitions`` partitions, if the session sets it.
+
+    Meant for small tables that lie in a single row group, which one task
+    would read alone. Unset, every scan keeps its own splits.
+    """
+    parts = df.sparkSession.conf.get("spark.docclust.scanPartitions", None)
+    return df.repartition(int(parts)) if parts else df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

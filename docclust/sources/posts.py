@@ -8,8 +8,6 @@ number instead of failing the job.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +32,10 @@ def _parse_lines(lines: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(arrays, names=["kind", *xmlrow.ATTRIBUTES])
 
 
+# Spark repeats a deterministic function for each place that uses its result, filters included.
+_parse_lines = _parse_lines.asNondeterministic()
+
+
 def _utc_timestamp(c):
     return F.when(c.isNotNull(), F.concat(c, F.lit("Z"))).try_cast("timestamp")
 
@@ -95,65 +97,82 @@ def malformed_dump_lines(lines: DataFrame) -> DataFrame:
     return bad.unionByName(unclosed).select("file_name", "line_no", "reason", "line")
 
 
-# One row per file split (about 100 bytes) is broadcast to number the lines;
-# beyond this many splits the join is left to the planner.
-MAX_BROADCAST_SPLITS = 1_000_000
+def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text dump files as ``file_name, line_no, line`` (see :func:`numbered_lines`)."""
+    return numbered_lines(spark, path).drop("path")
 
 
-def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text dump files as ``file_name, line_no, line``, split across tasks like any text file.
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``path, file_name, line_no, line``, split across tasks like any text file.
 
     Lines end at ``\\n`` only, so a carriage return stays in the line; a
     byte-order mark at the start of a file is dropped by the reader. A
     file's splits are read in order, so a line's number is the count of lines
     in the file's earlier splits plus its position in its own split. The
     per-split counts form a small table (one row per split); its running sum
-    per file is broadcast back, so the lines themselves are never shuffled.
+    per file is joined back; files of the same name in different folders
+    are numbered apart.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), "\\+", "%2B")).alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
     )
-    splits = raw.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
-    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = splits.select("file_name", "block", "first_row", F.coalesce(before, F.lit(0)).alias("offset"))
-    if offsets.limit(MAX_BROADCAST_SPLITS + 1).count() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
-    numbered = raw.join(offsets, ["file_name", "block"])
+    splits = raw.groupBy("path", "block").agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("path", "block", "first_row", F.coalesce(before, F.lit(0)).alias("offset"))
+    numbered = raw.join(offsets, ["path", "block"])
     line_no = F.col("offset") + (F.col("row") - F.col("first_row")) + 1
-    return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")
+    return numbered.select("path", "file_name", line_no.cast("long").alias("line_no"), "line")
 
 
-def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Read whole XML dump files strictly: ``file_name, post_id, post_type, body`` per ``row`` element.
+def strict_posts(lines: DataFrame) -> DataFrame:
+    """Posts of dump files given as lines: ``file_name, post_id, post_type, body`` per ``row`` element.
 
-    One row per direct ``row`` child of each file's root, with the ``Id``,
-    ``PostTypeId`` and ``Body`` attributes as text (null when missing) and
-    entities decoded once. Any file that is not well-formed fails the job,
-    naming the file; a missing path fails too. Each file is parsed by one
-    task, so very large dumps belong in :func:`parse_dump_lines`.
+    ``lines`` holds ``file_name, line_no, line`` and may hold ``path`` to tell
+    apart files of the same name. A file's lines meet in one task in their
+    order and go through the parser one at a time, so memory holds a line, not
+    a file. Any file that is not well-formed fails the job, naming the file.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    lines = lines if "path" in lines.columns else lines.withColumn("path", F.col("file_name"))
 
     def parse(batches):
+        schema = pa.schema([(k, pa.string()) for k in ("file_name", "post_id", "post_type", "body")])
+        parser, path, name = None, None, None
+
+        def feed(text: str, last: bool) -> list[tuple]:
+            try:
+                return [(name, a.get("Id"), a.get("PostTypeId"), a.get("Body")) for a in parser.feed(text, last)]
+            except xmlrow.xml.parsers.expat.ExpatError as err:
+                raise ValueError(f"dump file {name} is not well-formed XML: {err}") from err
+
         for batch in batches:
-            out = {"file_name": [], "post_id": [], "post_type": [], "body": []}
-            for p, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = unquote(p.rsplit("/", 1)[-1])
-                try:
-                    rows = xmlrow.parse_file(content.decode("utf-8"))
-                except (UnicodeDecodeError, xmlrow.xml.parsers.expat.ExpatError) as err:
-                    raise ValueError(f"dump file {name} is not well-formed XML: {err}") from err
-                for attrs in rows:
-                    out["file_name"].append(name)
-                    out["post_id"].append(attrs.get("Id"))
-                    out["post_type"].append(attrs.get("PostTypeId"))
-                    out["body"].append(attrs.get("Body"))
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([(k, pa.string()) for k in out]))
-
-    return files.mapInArrow(parse, "file_name string, post_id string, post_type string, body string")
+            rows = []
+            for own_path, own_name, line in zip(*(batch.column(c).to_pylist() for c in ("path", "file_name", "line"))):
+                if own_path != path:
+                    rows += feed("", True) if parser else []
+                    parser, path, name = xmlrow.FileParser(), own_path, own_name
+                rows += feed((line or "") + "\n", False)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)] if rows else [pa.array([], pa.string())] * 4, schema=schema)
+        if parser:
+            feed("", True)
+
+    ordered = lines.select("path", "file_name", "line_no", "line").repartition("path").sortWithinPartitions("path", "line_no")
+    return ordered.mapInArrow(parse, "file_name string, post_id string, post_type string, body string")
+
+
+def read_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Read XML dump files strictly: the posts of :func:`strict_posts` for every file below ``path``.
+
+    One row per direct ``row`` child of each file's root, with the ``Id``,
+    ``PostTypeId`` and ``Body`` attributes as text (null when missing) and
+    entities decoded once. A malformed file or a missing path fails the job.
+    One task parses a file, so very large dumps belong in
+    :func:`parse_dump_lines`.
+    """
+    return strict_posts(numbered_lines(spark, path))
 
 
 def with_doc_id(posts: DataFrame) -> DataFrame:
@@ -163,7 +182,12 @@ def with_doc_id(posts: DataFrame) -> DataFrame:
 
 def read_post_files(spark: SparkSession, path: str) -> DataFrame:
     """Strictly read XML dump files as documents: ``file_name, id, content`` (tags stripped)."""
-    return with_doc_id(read_posts(spark, path)).select("file_name", "id", tf.strip_tags("body").alias("content"))
+    return as_documents(read_posts(spark, path))
+
+
+def as_documents(posts: DataFrame) -> DataFrame:
+    """Posts as ``file_name, id, content``, with markup removed."""
+    return with_doc_id(posts).select("file_name", "id", tf.strip_tags("body").alias("content"))
 
 
 def posts_as_docs(posts: DataFrame) -> DataFrame:

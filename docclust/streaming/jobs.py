@@ -218,9 +218,9 @@ def stream_dedupe_doc_ids(
     """Keep the first arriving row of every document id.
 
     The state is the set of ids seen so far; it is kept per state partition
-    in the session's state store (RocksDB in :func:`docclust.session.get_session`)
-    and checkpointed, so a restart never re-emits an id.
+    in RocksDB, so it may outgrow memory, and checkpointed, so a restart never re-emits an id.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     posts = _source(spark, source, posts_schema, files_per_batch)
     rows = posts.select(
         src.tf.doc_id("file_name", "post_id", "post_type").alias("id"), "file_name", "post_id", "post_type", "creation_date", "body"

@@ -229,10 +229,7 @@ def test_margins(spark):
     assert got["z"]["best"] is None and got["z"]["second"] is None and got["z"]["margin"] is None
 
 
-@pytest.mark.parametrize("direct", [True, False])
-def test_wide_vectors_both_sum_paths(spark, monkeypatch, direct):
-    if not direct:
-        monkeypatch.setattr(lloyd, "DIRECT_COLLECT_NUMBERS", 0)
+def test_wide_vectors(spark):
     rows = random_corpus(13, n=50, dim=130)
     seeds = [rows[i][1] for i in (0, 1, 2)]
     res = lloyd.kmeans_fit(vectors(spark, rows, parts=3), seeds_of(spark, seeds), tie_break="last")
