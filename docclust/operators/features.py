@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from docclust.functions import text as tf
 from docclust.functions import vectors as vf
+from docclust.session import written
 
 HASHERS = ("sql", "ml")
 
@@ -133,18 +134,6 @@ class FeatureModel:
         return out.select(*cols, "features")
 
 
-def fit_features(
-    docs: DataFrame,
-    content_col: str = "content",
-    num_features: int = 50,
-    hasher: str = "sql",
-) -> FeatureModel:
-    """Fit bucket weights over every row of ``docs``."""
-    tf_df = hashing_tf(with_words(with_tokens(docs.select(content_col), content_col)), num_features=num_features, hasher=hasher)
-    idf = fit_idf(tf_df, num_features=num_features)
-    return FeatureModel(num_features, hasher, idf_weights(idf), idf)
-
-
 def vectorize(
     docs: DataFrame,
     content_col: str = "content",
@@ -155,23 +144,23 @@ def vectorize(
     """The whole chain: tokens, stop words, counts, weights fitted on all rows, TF-IDF.
 
     Returns the vectors (every column of ``docs`` but the content, plus
-    ``features``) and the fitted model. Without ``cache`` the vectors are
-    lazy and the text is tokenized once for the fit and again when the
-    vectors are used. With ``cache`` the term counts are cached while the
-    weights are fitted, the vectors are cached from them, and the counts
-    are released: the text is read and tokenized once.
+    ``features``) and the fitted model. The text is read and tokenized once:
+    term counts are written to a scratch table while the weights are fitted,
+    and the vectors are lazy products of the two. With ``cache`` the counts
+    are cached instead, the vectors are cached from them, and the counts are
+    released.
     """
-    if not cache:
-        model = fit_features(docs, content_col, num_features, hasher)
-        return model.transform(docs, content_col), model
     keep = [c for c in docs.columns if c != content_col]
     words = with_words(with_tokens(docs, content_col))
-    counts = hashing_tf(words, num_features=num_features, hasher=hasher).select(*keep, "counts").persist(StorageLevel.MEMORY_AND_DISK)
+    counts = hashing_tf(words, num_features=num_features, hasher=hasher).select(*keep, "counts")
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK) if cache else written(counts, "term-counts")
     idf = fit_idf(counts, num_features=num_features)
     model = FeatureModel(num_features, hasher, idf_weights(idf), idf)
-    vectors = apply_idf(counts, model.weights).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
-    vectors.count()
-    counts.unpersist()
+    vectors = apply_idf(counts, model.weights).select(*keep, "features")
+    if cache:
+        vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+        vectors.count()
+        counts.unpersist()
     return vectors, model
 
 

@@ -173,6 +173,10 @@ class KMeansResult:
         """
         return assign_dataframe(df, self._model, None, self.features_col, group_col, keep_cols=tuple(keep))
 
+    def scoring_model(self) -> list[dict]:
+        """Per run: ``run_id``, the live cluster ``ids``, their centroids ``C``, the ``tie`` rule and the run's ``group``."""
+        return self._model
+
     def assignment_lists(self) -> DataFrame:
         """One row per vector: ``<id_col>`` and ``runs``, its (run_id, cluster_id, distance) in every run."""
         dim = int(self._model[0]["C"].shape[1]) if self._model else 0

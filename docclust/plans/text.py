@@ -13,7 +13,7 @@ from docclust.functions import text as tf
 from docclust.functions import vectors as vf
 from docclust.operators import features as feat
 from docclust.plans.common import document_vectors, post_docs, post_vectors, table
-from docclust.session import materialize
+from docclust.session import materialize, written
 
 
 def _words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def fit_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense TF-IDF vectors: counts times the fitted bucket weights."""
-    tf_df = feat.hashing_tf(_words(spark, tables_dir))
+    tf_df = written(feat.hashing_tf(_words(spark, tables_dir)).select("id", "counts"), "term-counts")
     idf = feat.fit_idf(tf_df, num_features=50)
     return feat.apply_idf(tf_df, idf).select("id", "features")
 
@@ -91,16 +91,16 @@ def bucket_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def undefined_distance_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts whose vector is all zeros, with token counts and the reason."""
-    docs = _words(spark, tables_dir)
-    tf_df = feat.hashing_tf(docs)
+    counted = feat.hashing_tf(_words(spark, tables_dir))
+    tf_df = written(counted.select("id", F.size("tokens").alias("n_tokens"), F.size("words").alias("n_words"), "counts"), "term-counts")
     model = feat.fit_idf(tf_df, num_features=50)
     vec = feat.apply_idf(tf_df, model)
     zero = vec.filter(vf.is_zero_vector("features"))
     return zero.select(
         "id",
-        F.size("tokens").alias("n_tokens"),
-        F.size("words").alias("n_words"),
-        F.when(F.size("words") == 0, "no_words").otherwise("zero_weight_buckets").alias("reason"),
+        "n_tokens",
+        "n_words",
+        F.when(F.col("n_words") == 0, "no_words").otherwise("zero_weight_buckets").alias("reason"),
     )
 
 

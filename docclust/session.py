@@ -63,6 +63,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/docclust/{purpose}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and return the written table.
+
+    For tables that later steps read more than once: what made them runs
+    once, and a lost executor takes no part of them with it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
 

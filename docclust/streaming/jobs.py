@@ -5,6 +5,9 @@ a checkpoint folder, so a stopped job restarts where it left off. Outputs
 are either Spark's file sink (exactly once through its commit log) or
 ``foreachBatch`` writers that overwrite a folder named after the batch id,
 so a replayed batch replaces its own output instead of adding to it.
+
+Scoring jobs take a fitted clustering. Get it from ``saved_model.load_or_fit``,
+so that a restarted stream goes on with the centroids it began with.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import types as T
 from docclust.operators import lloyd
 from docclust.operators.corpus import as_corpus_rows, upsert_latest
 from docclust.operators.features import FeatureModel
+from docclust.operators.saved_model import SavedClustering
 from docclust.session import materialize
 from docclust.sources import posts as src
 from docclust.sources.sinks import path_exists
@@ -91,7 +95,7 @@ def stream_assign_posts(
     checkpoint_dir: str,
     posts_schema: T.StructType,
     model: FeatureModel,
-    fit: lloyd.KMeansResult,
+    fit: lloyd.KMeansResult | SavedClustering,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
@@ -102,7 +106,7 @@ def stream_assign_posts(
     return _run(writer, available_now)
 
 
-def assigned_posts(posts: DataFrame, model: FeatureModel, fit: lloyd.KMeansResult, keep: tuple[str, ...] = ("id",)) -> DataFrame:
+def assigned_posts(posts: DataFrame, model: FeatureModel, fit: lloyd.KMeansResult | SavedClustering, keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """Post rows scored with a fitted model: ``<keep>, creation_date, cluster_id, distance``."""
     docs = posts.select(
         src.tf.doc_id("file_name", "post_id", "post_type").alias("id"),
@@ -122,7 +126,7 @@ def stream_assign_dump_lines(
     checkpoint_dir: str,
     lines_schema: T.StructType,
     model: FeatureModel,
-    fit: lloyd.KMeansResult,
+    fit: lloyd.KMeansResult | SavedClustering,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
@@ -152,7 +156,7 @@ def stream_cluster_daily_counts(
     checkpoint_dir: str,
     posts_schema: T.StructType,
     model: FeatureModel,
-    fit: lloyd.KMeansResult,
+    fit: lloyd.KMeansResult | SavedClustering,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
@@ -188,7 +192,7 @@ def stream_cluster_counts_watermark(
     checkpoint_dir: str,
     posts_schema: T.StructType,
     model: FeatureModel,
-    fit: lloyd.KMeansResult,
+    fit: lloyd.KMeansResult | SavedClustering,
     delay: str = "30 days",
     files_per_batch: int | None = None,
     available_now: bool = True,
