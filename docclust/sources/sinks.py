@@ -39,6 +39,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root`` whose write was completed, from a listing alone."""
+    if not path_exists(spark, root):
+        return []
+    p = spark._jvm.org.apache.hadoop.fs.Path(root)
+    names = [f.getPath().getName() for f in p.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(p)]
+    return [name for name in names if path_exists(spark, f"{root}/{name}/_SUCCESS")]
+
+
 def require_new(spark: SparkSession, path: str) -> None:
     """Fail before any work when an output folder already exists."""
     if path_exists(spark, path):

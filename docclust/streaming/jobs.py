@@ -12,6 +12,8 @@ so that a restarted stream goes on with the centroids it began with.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,9 +22,8 @@ from docclust.operators import lloyd
 from docclust.operators.corpus import as_corpus_rows, upsert_latest
 from docclust.operators.features import FeatureModel
 from docclust.operators.saved_model import SavedClustering
-from docclust.session import materialize
 from docclust.sources import posts as src
-from docclust.sources.sinks import path_exists
+from docclust.sources.sinks import finished_folders, path_exists
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
@@ -247,8 +248,8 @@ def stream_upsert_corpus(
     """Merge arriving dump lines into the corpus by document id, newest activity winning.
 
     The corpus is kept merge-on-read: ``<corpus_dir>/snapshots`` holds
-    compacted versions (partition ``upto``, the last batch folded in; -1 is
-    ``base``) and ``<corpus_dir>/deltas`` holds each batch's parsed rows
+    compacted versions (folders ``upto=<n>.<name>``, n being the last batch
+    folded in; -1 is ``base``) and ``<corpus_dir>/deltas`` holds each batch's parsed rows
     (partition ``batch``). A batch writes only its own rows, so its cost
     follows the batch, not the corpus; every ``compact_every`` batches the
     newest snapshot and the later deltas are folded into a new snapshot.
@@ -257,7 +258,7 @@ def stream_upsert_corpus(
     nothing. Malformed lines go to ``<corpus_dir>/quarantine``.
     """
     if latest_snapshot(spark, corpus_dir) is None:
-        _write_snapshot(as_corpus_rows(base, "base"), corpus_dir, -1)
+        write_snapshot(as_corpus_rows(base, "base"), corpus_dir, -1)
     lines = _source(spark, source, lines_schema, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -271,31 +272,25 @@ def stream_upsert_corpus(
     return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), available_now)
 
 
-def _write_snapshot(rows: DataFrame, corpus_dir: str, upto: int) -> None:
-    (
-        rows.withColumn("upto", F.lit(int(upto)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("upto")
-        .parquet(f"{corpus_dir}/snapshots")
-    )
+def write_snapshot(rows: DataFrame, corpus_dir: str, upto: int) -> None:
+    """Write a snapshot to a folder of its own; nothing that exists is replaced."""
+    rows.write.parquet(f"{corpus_dir}/snapshots/upto={upto}.{uuid.uuid4().hex}")
 
 
-def latest_snapshot(spark: SparkSession, corpus_dir: str) -> int | None:
-    """The ``upto`` of the newest snapshot, or None before the first one."""
-    path = f"{corpus_dir}/snapshots"
-    if not path_exists(spark, path):
-        return None
-    row = spark.read.parquet(path).agg(F.max("upto")).first()
-    return None if row[0] is None else int(row[0])
+def latest_snapshot(spark: SparkSession, corpus_dir: str) -> tuple[int, str] | None:
+    """Last batch folded into the newest completed snapshot, and its folder; None before the first one."""
+    root = f"{corpus_dir}/snapshots"
+    found = [(int(name.partition("=")[2].partition(".")[0]), f"{root}/{name}") for name in finished_folders(spark, root)]
+    return max(found, default=None)
 
 
 def current_corpus(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The corpus as of the last written batch: newest snapshot merged with the later deltas."""
-    upto = latest_snapshot(spark, corpus_dir)
-    if upto is None:
+    newest = latest_snapshot(spark, corpus_dir)
+    if newest is None:
         raise FileNotFoundError(f"no corpus snapshot under {corpus_dir}")
-    snapshot = spark.read.parquet(f"{corpus_dir}/snapshots").filter(F.col("upto") == upto).drop("upto")
+    upto, folder = newest
+    snapshot = spark.read.parquet(folder)
     if not path_exists(spark, f"{corpus_dir}/deltas"):
         return snapshot
     later = read_batches(spark, f"{corpus_dir}/deltas").filter(F.col("batch") > upto).drop("batch")
@@ -303,13 +298,16 @@ def current_corpus(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def compact_corpus(spark: SparkSession, corpus_dir: str) -> None:
-    """Fold every delta into a new snapshot (checkpointed first, as it reads the folder it extends)."""
+    """Fold every delta into a new snapshot, written once to its own folder.
+
+    A snapshot counts from the moment its write is complete; one that was cut
+    off is ignored, and the next compaction writes another one.
+    """
     last = latest_batch_id(spark, f"{corpus_dir}/deltas")
-    upto = latest_snapshot(spark, corpus_dir)
-    if last is None or (upto is not None and last <= upto):
+    newest = latest_snapshot(spark, corpus_dir)
+    if last is None or (newest is not None and last <= newest[0]):
         return
-    merged = materialize(current_corpus(spark, corpus_dir))
-    _write_snapshot(merged, corpus_dir, last)
+    write_snapshot(current_corpus(spark, corpus_dir), corpus_dir, last)
 
 
 __all__ = [

@@ -134,3 +134,13 @@ def test_upsert_stream_equals_batch_refresh(spark, scratch, compact_every):
     assert "a_posts--9--1" in by_id
     quarantined = spark.read.parquet(f"{scratch}/corpus/quarantine").collect()
     assert [r["line_no"] for r in quarantined] == [5]
+
+
+def test_unfinished_snapshot_is_ignored(spark, scratch):
+    rows = spark.createDataFrame([(1,)], "n int")
+    for number in (-1, 3, 12):
+        jobs.write_snapshot(rows, scratch, number)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/snapshots/upto=20.cut-off")
+    number, folder = jobs.latest_snapshot(spark, scratch)
+    assert number == 12 and spark.read.parquet(folder).count() == 1
+    assert jobs.latest_snapshot(spark, f"{scratch}/none") is None
