@@ -77,11 +77,13 @@ def _deal(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     return dealt.drop("draw", "all")
 
 
-def mix(docs: DataFrame, levels: int = 4, block_words: int = 200_000, seed: int = 0, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", into: str = "mix", **targets) -> DataFrame:
+def mix(docs: DataFrame, levels: int | None = None, shard_words: int = 10_000_000, block_words: int = 200_000, seed: int = 0, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", into: str = "mix", **targets) -> DataFrame:
     """All rows and columns of ``docs`` plus the struct ``into``: ``size, source_size, target, shards``.
 
     ``shards`` holds one of ``2^levels`` output shards for every time the mix
-    takes the document, and is empty if it takes it never. ``targets`` are the
+    takes the document, and is empty if it takes it never. Without ``levels``
+    there are as many shards as keep each at about ``shard_words`` words or
+    less, so shards keep their size as the corpus grows. ``targets`` are the
     settings of ``source_targets``. Reruns give the same mix. Documents are
     taken whole, so a source misses its target by less than half of its
     largest document. Missing and empty texts have size 0 and follow their
@@ -101,6 +103,9 @@ def mix(docs: DataFrame, levels: int = 4, block_words: int = 200_000, seed: int
         F.greatest(F.lit(1), F.ceil((F.col("source_size") + F.col("documents")) / block_words)).alias("blocks"),
     )
     sources = saved(sources, "sources")
+    if levels is None:
+        mixed_words = sources.agg(F.sum("target")).first()[0] or 0
+        levels = int(mixed_words // shard_words).bit_length()
     block = F.pmod(F.col("key"), F.col("blocks"))
     keyed = sizes.join(sources, "source_key").withColumn("block", block)
     blocks = keyed.groupBy("source_key", "block").agg(F.sum("size").alias("words"), F.first("passes").alias("passes"), F.first(F.col("target") - F.col("passes") * F.col("source_size")).alias("rest"))
