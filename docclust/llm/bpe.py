@@ -21,13 +21,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docclust.llm.pretokens import StretchEncoder
+from docclust.llm.pretokens import StretchEncoder, slices
 from docclust.llm.shared import text_of
 
 #: The split pattern of the public rank files: endings, then letters, digits, other signs and blanks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NEVER = np.iinfo(np.int64).max
-_CELLS = 1 << 20
+_CELLS = 1 << 18
 
 
 class BpeTables:
@@ -52,8 +52,8 @@ class BpeTables:
         at = np.minimum(np.searchsorted(self.pairs, asked), len(self.pairs) - 1)
         return np.where(self.pairs[at] == asked, self.pair_ranks[at], _NEVER)
 
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each piece, all of similar length."""
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece, all of similar length, as 32-bit little-endian bytes."""
         rows, size = len(pieces), 1 << (max(map(len, pieces)) - 1).bit_length()
         lengths = np.fromiter(map(len, pieces), np.int64, rows)
         ids = np.full((rows, size + 1), -1, np.int64)  # the last place stands for "none" on either side
@@ -92,11 +92,12 @@ class BpeTables:
             if has.any():
                 update(row[has], ahead[has], leaf(self.pair_rank(ids[row[has], ahead[has]], rank[has]), ahead[has]))
             row = row[tree[row, 1] < _NEVER]
-        return [line[line >= 0] for line in ids]
+        kept = ids >= 0
+        return slices(ids[kept], np.cumsum(kept.sum(axis=1)))
 
-    def encode_pieces(self, pieces: list[bytes]) -> dict[bytes, np.ndarray]:
-        """Token ids of distinct pieces. A piece that is a token itself is that token."""
-        found = {p: np.array([self.ranks[p]], np.int64) for p in pieces if p in self.ranks}
+    def encode_pieces(self, pieces: set[bytes]) -> dict[bytes, bytes]:
+        """Token ids of distinct pieces, as ``merge`` gives them. A piece that is a token itself is that token."""
+        found = {p: self.ranks[p].to_bytes(4, "little") for p in pieces if p in self.ranks}
         by_size: dict[int, list[bytes]] = {}
         for p in pieces:
             if p not in found:
@@ -114,8 +115,8 @@ class BpeTables:
 
         def encode(stretches: list[str]) -> list[bytes]:
             cut = [[p.encode() for p in split.findall(s)] for s in stretches]
-            ids = {p: i.astype("<i4").tobytes() for p, i in self.encode_pieces(list({p for pieces in cut for p in pieces})).items()}
-            return [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
+            ids = self.encode_pieces({p for pieces in cut for p in pieces})
+            return [ids[pieces[0]] if len(pieces) == 1 else b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
 
         return StretchEncoder(encode)
 

@@ -19,7 +19,7 @@ _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
 _BLANKS = [chr(c) for c in range(0x3001) if re.match(f"[{_BLANK}]", chr(c))]
 _REMEMBERED = 400_000
-_CHARS_AT_ONCE = 1 << 22
+_CHARS_AT_ONCE = 1 << 20
 
 
 def stretches(text: str) -> list[str]:
