@@ -33,12 +33,20 @@ class Rule:
     group: int = 0
 
 
+#: A private key up to its END line. Without one: the header lines, long base64 runs (line breaks may be
+#: written as \n), and lines that are base64 as a whole.
+_PRIVATE_KEY = r"""(?x)-----BEGIN\ [A-Z ]{0,20}PRIVATE\ KEY-----
+(?: (?:[^-]++|-(?!----))*+ -{5,}END\ [A-Z ]{0,20}PRIVATE\ KEY-----
+  | (?: (?:[\s>\#"'+,;/*|-]|\\[nr])*+ (?:[A-Za-z0-9+/=\\]{20,}+ | (?:Proc-Type|DEK-Info):[^\r\n]*+)
+      | [^\S\r\n]*+ [\r\n] (?:[\s>\#"'+,;/*|-]|\\[nr])*+ [A-Za-z0-9+/=\\]++ (?=["'+,; \t]*+(?:[\r\n]|\Z)) )*+
+)"""
+
 #: The three base kinds, then kinds with a fixed mark of their own.
 RULES = (
     Rule("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
