@@ -50,7 +50,7 @@ RULES = (
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_login", r"://[^\s:/@]{1,64}:[^\s:/@]{6,64}@"),
+    Rule("url_login", r"://[^\s:/@]*:[^\s/@]{6,}@"),
 )
 
 
