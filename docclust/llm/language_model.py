@@ -238,11 +238,49 @@ def part_of(words: np.ndarray, bits: int) -> np.ndarray:
     return (words >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(words), np.int64)
 
 
+def packed_pairs(column: str, numbers: np.ndarray, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each number in ``numbers``, with its pairs packed as bytes and kept in order."""
+    order = np.argsort(numbers, kind="stable")
+    numbers = numbers[order]
+    cuts = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1], True])
+    columns = [[values[start:stop].tobytes() for start, stop in zip(cuts, cuts[1:])] for values in (first[order], second[order], counts[order])]
+    return pa.RecordBatch.from_arrays([pa.array(numbers[cuts[:-1]]), *(pa.array(c, pa.binary()) for c in columns)], names=[column, "words", "successors", "counts"])
+
+
+def unpacked_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of all rows, each distinct one once, in order, with the sum of its counts."""
+    joined = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+    return count_pairs(joined("words", np.uint64), joined("successors", np.uint32), joined("counts", np.int64))
+
+
+def pair_counts(texts: DataFrame, bits: int) -> DataFrame:
+    """Packed pairs of all texts by part: ``part, words, successors, counts``, each distinct pair in one row only.
+
+    Tasks count about a million tokens at a time. Equal pairs then meet by a
+    hash of both words, so even the successors of a very frequent word are
+    summed in many tasks.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for _, tokens, before in token_chunks(batch.column(0).to_pylist(), hashes):
+                first, second, counts = count_pairs(before, tokens.astype(np.uint32), np.ones(len(tokens), np.int64))
+                mixed = (first ^ second) * END
+                yield packed_pairs("bucket", part_of(mixed, bits), first, second, counts)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        first, second, counts = unpacked_pairs(rows)
+        return pa.Table.from_batches([packed_pairs("part", part_of(first, bits), first, second, counts)])
+
+    pairs = "words binary, successors binary, counts binary"
+    return texts.mapInArrow(count, f"bucket long, {pairs}").groupBy("bucket").applyInArrow(merge, f"part long, {pairs}")
+
+
 def fit_language_model(docs: DataFrame, text_col: str = "text", part_bytes: int = 16 << 20) -> LanguageModel:
     """Count all words and pairs of ``docs`` and write the trie below the checkpoint folder.
 
-    Each task counts about a million tokens at a time and sends one packed row
-    per part. There is a part for every ``part_bytes`` of text or less, so
+    There is a part for every ``part_bytes`` of text or less, so
     parts keep their size as the corpus grows. An empty table gives a model
     without words.
     """
@@ -253,27 +291,11 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", part_bytes: int
     root = urlparse(scratch_path(spark, "language-model"))
     folder = unquote(root.path)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for _, tokens, before in token_chunks(batch.column(0).to_pylist(), hashes):
-                first, second, counts = count_pairs(before, tokens.astype(np.uint32), np.ones(len(tokens), np.int64))
-                numbers = part_of(first, bits)
-                cuts = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1], True])
-                rows = []
-                for start, stop in zip(cuts, cuts[1:]):
-                    words, lengths = np.unique(first[start:stop], return_counts=True)
-                    rows.append([numbers[start], *(x.tobytes() for x in (words, lengths.astype(np.uint32), second[start:stop], counts[start:stop].astype(np.uint32)))])
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["part", "words", "lengths", "successors", "counts"])
-
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
-        joined = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
-        first = np.repeat(joined("words", np.uint64), joined("lengths", np.uint32))
-        pairs = count_pairs(first, joined("successors", np.uint32), joined("counts", np.uint32).astype(np.int64))
+    def build(rows: pa.Table) -> pa.Table:
         own = f"{folder}/{uuid.uuid4().hex}"
-        tokens, distinct = TriePart.write(own, *pairs)
-        return pd.DataFrame({"part": [rows["part"].iloc[0]], "folder": [own], "tokens": [tokens], "distinct": [distinct]})
+        tokens, distinct = TriePart.write(own, *unpacked_pairs(rows))
+        return pa.table({"part": [rows["part"][0].as_py()], "folder": [own], "tokens": [tokens], "distinct": [distinct]})
 
-    counted = texts.mapInArrow(count, "part long, words binary, lengths binary, successors binary, counts binary")
-    parts = saved(counted.groupBy("part").applyInPandas(build, "part long, folder string, tokens long, distinct long"), "language-model-parts").collect()
+    built = pair_counts(texts, bits).groupBy("part").applyInArrow(build, "part long, folder string, tokens long, distinct long")
+    parts = saved(built, "language-model-parts").collect()
     return LanguageModel({r["part"]: r["folder"] for r in parts}, bits, sum(r["tokens"] for r in parts), sum(r["distinct"] for r in parts))
