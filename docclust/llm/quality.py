@@ -21,6 +21,7 @@ from docclust.llm.shared import fit_curve, labelled_sample
 
 _WINDOW = 512
 _LEVEL = 3
+_DICTIONARY = 112_640
 
 
 def size_differences(texts: list[str], good: bytes, bad: bytes) -> np.ndarray:
@@ -39,9 +40,18 @@ def size_differences(texts: list[str], good: bytes, bad: bytes) -> np.ndarray:
     return out
 
 
+def dictionary(texts: list[str]) -> bytes:
+    """A trained dictionary, or the texts themselves where they are too few to train one."""
+    samples = [raw[i : i + 1000] for raw in (t.encode() for t in texts) for i in range(0, len(raw), 1000)]
+    try:
+        return zstandard.train_dictionary(_DICTIONARY, samples).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(samples)[:_DICTIONARY]
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries of about 110 KB each and the curve that turns a size difference into a score."""
+    """Two dictionaries of at most 110 KB each and the curve that turns a size difference into a score."""
 
     good: bytes
     bad: bytes
@@ -64,19 +74,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_c
 
     ``labels`` holds ``doc_id, quality``. Half of the texts fill the
     dictionaries and the rest fit the curve, weighted back to the shares that
-    good and bad have among all labels. With a class missing, every text
-    scores the share of good labels (0.5 without any label).
+    good and bad have among all labels. The only text of a class is halved for
+    that. With a class missing, every text scores the share of good labels (0.5
+    without any label).
     """
     share = labels.filter("quality in (0, 1)").agg(F.avg("quality")).first()[0]
     rows = labelled_sample(docs, labels, "quality", per_class, max_chars).collect()
     texts = [sorted(r["text"] for r in rows if r["label"] == value) for value in (0, 1)]
-    if min(map(len, texts)) < 20:
+    if not all(texts):
         share = min(max(0.5 if share is None else share, 1e-6), 1 - 1e-6)
         return QualityModel(b"", b"", 0.0, float(np.log(share / (1 - share))))
-    bad, good = (
-        zstandard.train_dictionary(112_640, [raw[i : i + 1000] for raw in (t.encode() for t in part[::2]) for i in range(0, len(raw), 1000)]).as_bytes()
-        for part in texts
-    )
+    texts = [part if len(part) > 1 else [part[0][: len(part[0]) // 2], part[0][len(part[0]) // 2 :]] for part in texts]
+    bad, good = (dictionary(part[::2]) for part in texts)
     rest = [part[1::2] for part in texts]
     y = np.repeat([0.0, 1.0], [len(part) for part in rest])
     weight = np.where(y > 0, share / len(rest[1]), (1 - share) / len(rest[0])) * len(y)
