@@ -25,13 +25,12 @@ def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int
     """``id, vector`` with ``floor(scale * x)`` for each component x.
 
     Vectors that are missing, or hold a missing or non-finite component, take
-    no part. An id that comes more than once keeps its smallest vector.
+    no part. An id may have several vectors; equal ones are kept once.
     """
     x = F.col(vector_col).cast("array<double>")
     finite = F.forall(x, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)) & ~F.isnan(v))
     whole = vectors.filter(F.col(id_col).isNotNull() & x.isNotNull() & finite)
-    scaled = whole.select(F.col(id_col).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("vector"))
-    return scaled.groupBy("id").agg(F.min("vector").alias("vector"))
+    return whole.select(F.col(id_col).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("vector")).distinct()
 
 
 def _matrix(vectors: list[np.ndarray]) -> np.ndarray:
@@ -57,7 +56,8 @@ def blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
 def search_blocks(queries: np.ndarray, query_ids: np.ndarray, doc_blocks: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray]:
     """Scores and ids, each queries x k, of the best rows; unused places score below every real one.
 
-    Ties go to the smaller id, and a query's own id is no candidate.
+    Ties go to the smaller id, and a query's own id is no candidate. An id with
+    several vectors takes one place, with its best score.
     """
     none = np.iinfo(np.int64).min
     best = np.full((len(queries), k), none)
@@ -68,6 +68,8 @@ def search_blocks(queries: np.ndarray, query_ids: np.ndarray, doc_blocks: list[t
     # Products of doubles are exact below 2^53 and far faster than those of integers.
     exact = float(np.abs(queries).max(initial=0)) * max((float(np.abs(m).max(initial=0)) for _, m in doc_blocks), default=0) * queries.shape[1] < 2**53
     number = np.float64 if exact else np.int64
+    every_id = np.concatenate([ids for ids, _ in doc_blocks])
+    repeated = len(np.unique(every_id)) < len(every_id)
     for step in range(len(doc_blocks)):
         at = order[:, step]
         open_ = bounds[np.arange(len(queries)), at] >= best[:, -1]
@@ -80,6 +82,11 @@ def search_blocks(queries: np.ndarray, query_ids: np.ndarray, doc_blocks: list[t
             scores[query_ids[mine, None] == ids] = none
             scores = np.concatenate([best[mine], scores], axis=1)
             names = np.concatenate([found[mine], np.broadcast_to(ids, (len(mine), len(ids)))], axis=1)
+            if repeated:
+                by_id = np.lexsort((-np.maximum(scores, none + 1), names), axis=1)
+                ordered = np.take_along_axis(names, by_id, 1)
+                again = np.pad(ordered[:, 1:] == ordered[:, :-1], ((0, 0), (1, 0)))
+                np.put_along_axis(scores, by_id, np.where(again, none, np.take_along_axis(scores, by_id, 1)), 1)
             top = np.lexsort((names, -np.maximum(scores, none + 1)), axis=1)[:, :k]
             best[mine], found[mine] = np.take_along_axis(scores, top, 1), np.take_along_axis(names, top, 1)
     return best, found
@@ -91,7 +98,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int =
     Both tables hold ``id, vector`` as ``integer_vectors`` gives them. Document
     and query blocks are dealt to groups of bounded size, and each group of
     queries meets each group of documents once; the partial lists of a query
-    are then merged. Fewer than ``k`` candidates give fewer rows. Vectors of
+    are then merged. The score of two ids is the best that any of their vectors
+    reach. Fewer than ``k`` candidates give fewer rows. Vectors of
     different length are compared as if the shorter one ended in zeros.
     """
     packed = saved(
@@ -118,5 +126,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int =
         return pd.DataFrame({"query_id": np.repeat(ids, k)[real.ravel()], "vec_id": names[real], "score": scores[real]})
 
     found = dealt.groupBy("doc_group", "query_group").applyInPandas(search, "query_id long, vec_id long, score long")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
