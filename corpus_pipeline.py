@@ -23,13 +23,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id.
+    """Keep one document of each near-duplicate group: the one with the smallest id, or any if none has an id.
 
-    Rows without an id are all kept, as nothing tells them apart.
+    Ids may be missing or repeated, so rows are told apart by numbers of their own.
     """
-    groups = simhash.near_duplicate_groups(docs, max_distance=4, words_per_shingle=4)
-    copies = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    keyed = rows.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    groups = simhash.near_duplicate_groups(keyed, max_distance=4, words_per_shingle=4, id_col="_key")
+    copies = groups.filter("doc_id._row <> component_id._row").select("doc_id._row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -33,6 +33,14 @@ def test_stages_keep_the_columns_and_decide(spark, data_root):
     assert mixed.columns == docs.columns and mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] == 2
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, tables):
+    # Made-up texts; ids are repeated and missing.
+    a, b, c = (" ".join(f"{name}{i}" for i in range(80)) for name in "abc")
+    docs = spark.createDataFrame([(7, a), (7, a), (None, a), (3, a), (7, b), (None, c), (None, c)], "doc_id long, text string")
+    kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, docs, tables).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(a, 3), (b, 7), (c, None)]
+
+
 def test_empty_and_missing_documents(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     odd = docs.limit(3).select(*[F.lit(None).cast(t).alias(c) for c, t in docs.dtypes])
