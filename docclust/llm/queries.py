@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docclust.llm import bpe, fingerprints, mixing, quality, secret_scan, simhash, token_files, topk_search, toxicity
+from docclust.llm import bpe, clustering, collocations, fingerprints, mixing, quality, secret_scan, simhash, token_files, topk_search, toxicity, vector_duplicates
 from docclust.llm.language_model import fit_language_model
 from docclust.llm.shared import id_bucket, text_of
 
@@ -115,3 +115,21 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
         fingerprints.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
     )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding of 64 components with its cluster: eight clusters after ten rounds."""
+    found = clustering.cluster(clustering.whole_vectors(_table(spark, tables_dir, "embeddings"), 64), k=8, rounds=10, seed=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label with a cosine of 0.98 or more; the group's smallest id is kept."""
+    found = vector_duplicates.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.98)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.equal_null("id", "component_id").alias("kept"))
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"), top=2000, threshold=10)
