@@ -16,12 +16,14 @@ costs time but changes no count. So the table need not grow with the texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,13 +104,12 @@ def count_phrases(numbers: np.ndarray, hashes: np.ndarray, words: np.ndarray, pa
     return found
 
 
-def _scan(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, step: int, shards: int, seed: int) -> DataFrame:
+def _scan(docs: DataFrame, packed: Broadcast, step: int, shards: int, seed: int) -> DataFrame:
     """Counts of one shard, added up within each stretch of about a million words."""
-    tables = docs.sparkSession.sparkContext.broadcast((words, pairs))
 
-    def emit(numbers: list[np.ndarray], hashes: list, names: list) -> Iterator[pa.RecordBatch]:
+    def emit(tables: list[np.ndarray], numbers: list[np.ndarray], hashes: list, names: list) -> Iterator[pa.RecordBatch]:
         codes = np.array(hashes, np.uint64)
-        for columns, since, n in count_phrases(np.concatenate(numbers), codes, *tables.value, step, shards):
+        for columns, since, n in count_phrases(np.concatenate(numbers), codes, *tables, step, shards):
             none = lambda kind: pa.nulls(len(n), kind)
             phrase = [pa.array(codes[c].view(np.int64)) for c in columns] + [none(pa.int64())] * (3 - len(columns))
             name = [names[i] for i in columns[0]] if len(columns) == 1 else None
@@ -117,6 +118,7 @@ def _scan(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, step: int, shar
             yield pa.RecordBatch.from_arrays([*phrase, lang, word, pa.array(since.astype(np.int32)), pa.array(n)], names=["a", "b", "c", "lang", "word", "since", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [np.frombuffer(zlib.decompress(table), np.uint8) for table in packed.value]
         hashes, names, langs, waiting, size = [0], [None], {}, [], 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -126,12 +128,12 @@ def _scan(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, step: int, shar
                 waiting += [np.fromiter(map(langs[lang].__getitem__, found), np.int64, len(found)), np.zeros(1, np.int64)]
                 size += len(found) + 1
                 if size >= _TOKENS_AT_ONCE:
-                    yield from emit(waiting, hashes, names)
+                    yield from emit(tables, waiting, hashes, names)
                     waiting, size = [], 0
                     if len(hashes) > _WORDS_REMEMBERED:
                         hashes, names, langs = [0], [None], {}
         if waiting:
-            yield from emit(waiting, hashes, names)
+            yield from emit(tables, waiting, hashes, names)
 
     return docs.filter(F.pmod(F.xxhash64("lang", "text"), F.lit(shards)) == step % shards).mapInArrow(count, _COUNTS)
 
@@ -164,10 +166,12 @@ def frequent_phrases(docs: DataFrame, threshold: int = 10, shards: int = 3, seed
     frequent = F.col("n") >= threshold
     while step < last_start + shards:
         complete = F.col("since") + shards - 1 <= step
-        counts = _scan(docs, words, pairs, step, shards, seed)
+        packed = docs.sparkSession.sparkContext.broadcast([zlib.compress(table, 1) for table in (words, pairs)])
+        counts = _scan(docs, packed, step, shards, seed)
         counts = counts if running is None else counts.unionByName(running)
         summed = counts.groupBy("a", "b", "c", "lang", "word", "since").agg(F.sum("n").alias("n"))
         state = saved(summed.filter(~complete | frequent | F.col("b").isNull()), "phrase-counts")
+        packed.destroy()
         step += 1
         new_words = _mark(words, state.filter(frequent & F.col("b").isNull()), step)
         new_pairs = _mark(pairs, state.filter(frequent & F.col("b").isNotNull() & F.col("c").isNull()), step)
