@@ -53,6 +53,8 @@ class FileParser:
 
     def __init__(self):
         self._parser = xml.parsers.expat.ParserCreate()
+        # Otherwise the parser may hold back elements it has read until much later.
+        self._parser.SetReparseDeferralEnabled(False)
         self._parser.StartElementHandler = self._start
         self._parser.EndElementHandler = self._end
         self._depth, self._begun, self._rows = 0, False, []

@@ -15,13 +15,24 @@ import pyarrow.compute as pc
 SUM_CHUNK = 64
 # Centroids that are compared with a batch at a time, so memory does not grow with their number.
 CENTROID_BLOCK = 1024
+SUMS_SCHEMA = pa.schema(
+    [
+        ("run_id", pa.int64()),
+        ("cluster_id", pa.int32()),
+        ("chunk", pa.int32()),
+        ("n", pa.int64()),
+        ("sse", pa.float64()),
+        ("n_undefined", pa.int64()),
+        ("sums", pa.list_(pa.float64())),
+    ]
+)
 
 
 def dense_matrix(features: pa.Array, dim: int | None = None) -> np.ndarray:
     """Rows of a list<double> Arrow array as a 2-D float64 matrix.
 
     A missing (null) vector becomes an all-zero row, so its distances are
-    undefined, as for any zero vector.
+    undefined, as for any zero vector. A missing coordinate is 0.
     """
     if isinstance(features, pa.ChunkedArray):
         features = features.combine_chunks()
@@ -33,7 +44,8 @@ def dense_matrix(features: pa.Array, dim: int | None = None) -> np.ndarray:
         out[valid] = present
         return out
     lengths = pc.list_value_length(features).to_numpy(zero_copy_only=False)
-    values = pc.list_flatten(features).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    values = pc.list_flatten(features)
+    values = (pc.fill_null(values, 0.0) if values.null_count else values).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
     width = dim if dim is not None else (int(lengths[0]) if rows else 0)
     if rows and (lengths != width).any():
         raise ValueError(f"every vector must have {width} coordinates")
@@ -139,21 +151,26 @@ def partial_sums(batches, model: list[dict], dim: int, features_col: str, group_
                 out["n"].append(int(counts[j]) if first else 0)
                 out["sse"].append(float(sse[j]) if first else 0.0)
                 out["n_undefined"].append(int(undef[j]) if first else 0)
-                out["sums"].append(sums[j, c0 : c0 + SUM_CHUNK].tolist())
-    yield pa.RecordBatch.from_pydict(
-        out,
-        schema=pa.schema(
-            [
-                ("run_id", pa.int64()),
-                ("cluster_id", pa.int32()),
-                ("chunk", pa.int32()),
-                ("n", pa.int64()),
-                ("sse", pa.float64()),
-                ("n_undefined", pa.int64()),
-                ("sums", pa.list_(pa.float64())),
-            ]
-        ),
-    )
+                part = np.zeros(SUM_CHUNK)
+                part[: min(SUM_CHUNK, dim - c0)] = sums[j, c0 : c0 + SUM_CHUNK]
+                out["sums"].append(part)
+    yield pa.RecordBatch.from_pydict(out, schema=SUMS_SCHEMA)
+
+
+def add_sums(batches):
+    """Rows of ``partial_sums`` added up: one row per run, cluster and chunk of a partition."""
+    keys, numbers, sums = np.zeros((0, 3), np.int64), np.zeros((0, 3)), np.zeros((0, SUM_CHUNK))
+    for batch in batches:
+        column = lambda name: batch.column(name).to_numpy(zero_copy_only=False)
+        keys = np.concatenate([keys, np.stack([column(c) for c in SUMS_SCHEMA.names[:3]], axis=1)])
+        numbers = np.concatenate([numbers, np.stack([column(c) for c in SUMS_SCHEMA.names[3:6]], axis=1)])
+        sums = np.concatenate([sums, dense_matrix(batch.column("sums"), SUM_CHUNK)])
+        order = np.lexsort(keys.T)
+        keys = keys[order]
+        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[: len(keys)])
+        keys, numbers, sums = keys[starts], np.add.reduceat(numbers[order], starts), np.add.reduceat(sums[order], starts)
+    columns = [*keys.T, numbers[:, 0], numbers[:, 1], numbers[:, 2], list(sums)]
+    yield pa.RecordBatch.from_arrays([pa.array(c, f.type, safe=False) for c, f in zip(columns, SUMS_SCHEMA)], schema=SUMS_SCHEMA)
 
 
 def assign_all(features: pa.Array, groups, model: list[dict], dim: int) -> pa.Array:

@@ -221,25 +221,16 @@ def _step(data: DataFrame, model: list[dict], dim: int, features_col: str, group
     def fold(batches):
         return kernel.partial_sums(batches, model, dim, features_col, group_col)
 
-    parts = data.select(*cols).mapInArrow(fold, schema)
-    width = min(kernel.SUM_CHUNK, max(dim, 1))
-    agg = parts.groupBy("run_id", "cluster_id", "chunk").agg(
-        F.sum("n").alias("n"),
-        F.sum("sse").alias("sse"),
-        F.sum("n_undefined").alias("n_undefined"),
-        F.array(*[F.sum(F.get(F.col("sums"), j)) for j in range(width)]).alias("sums"),
-    )
-    rows = agg.select("run_id", "cluster_id", "chunk", "n", "sse", "n_undefined", "sums").collect()
+    # Partial sums of a cluster meet in one task and are added there; only the totals reach the driver.
+    parts = data.select(*cols).mapInArrow(fold, schema).repartition("run_id", "cluster_id", "chunk")
     out: dict = {}
-    for run_id, cluster_id, chunk, n, sse, n_undefined, sums in rows:
-        key = (int(run_id), int(cluster_id))
-        entry = out.setdefault(key, {"n": 0, "sse": 0.0, "n_undefined": 0, "sums": np.zeros(dim)})
-        entry["n"] += int(n)
-        entry["sse"] += float(sse)
-        entry["n_undefined"] += int(n_undefined)
-        c0 = int(chunk) * kernel.SUM_CHUNK
-        for j, v in enumerate(sums[: max(0, min(width, dim - c0))]):
-            entry["sums"][c0 + j] += 0.0 if v is None else float(v)
+    for run_id, cluster_id, chunk, n, sse, n_undefined, sums in parts.mapInArrow(kernel.add_sums, schema).collect():
+        entry = out.setdefault((run_id, cluster_id), {"n": 0, "sse": 0.0, "n_undefined": 0, "sums": np.zeros(dim)})
+        entry["n"] += n
+        entry["sse"] += sse
+        entry["n_undefined"] += n_undefined
+        start = chunk * kernel.SUM_CHUNK
+        entry["sums"][start : start + kernel.SUM_CHUNK] = sums[: dim - start]
     return out
 
 

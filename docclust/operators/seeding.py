@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+
+def _filled(rows: list, vectors: DataFrame, features_col: str) -> list[list[float]]:
+    """The ``centroid`` of each row with 0 for a missing coordinate; a missing vector is zeros, as many as the corpus has coordinates."""
+    width = 0
+    if any(r["centroid"] is None for r in rows):
+        width = vectors.select(F.max(F.size(features_col))).first()[0] or 0
+    return [[0.0] * width if r["centroid"] is None else [x or 0.0 for x in r["centroid"]] for r in rows]
+
+
 def seed_lenient(vectors: DataFrame, seed_ids: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
     """Every vector whose id equals a seed id becomes a centroid; unknown ids are dropped.
 
     ``seed_ids`` has one column ``id``; it is matched exactly and a repeated
     id counts once, but an id present twice in ``vectors`` gives two
     centroids. Centroids are ordered by id, copies by vector, and numbered
-    from 0. Fails when nothing matches.
+    from 0. A seed row without a vector gives a centroid of zeros. Fails when nothing matches.
     """
     lines = seed_ids.select(F.col("id").alias("__seed")).distinct()
     matched = vectors.join(lines, F.col(id_col) == F.col("__seed"), "left_semi").select(
@@ -22,7 +31,8 @@ def seed_lenient(vectors: DataFrame, seed_ids: DataFrame, id_col: str = "id", fe
         raise ValueError("no seed id matches a document")
     spark = vectors.sparkSession
     schema = f"cluster_id int, {id_col} {dict(vectors.dtypes)[id_col]}, centroid array<double>"
-    return spark.createDataFrame([(i, r[id_col], list(r["centroid"])) for i, r in enumerate(rows)], schema)
+    centroids = _filled(rows, vectors, features_col)
+    return spark.createDataFrame([(i, r[id_col], c) for i, (r, c) in enumerate(zip(rows, centroids))], schema)
 
 
 def seed_strict(unique_vectors: DataFrame, runs: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
@@ -35,17 +45,18 @@ def seed_strict(unique_vectors: DataFrame, runs: DataFrame, id_col: str = "id",
     wanted = wanted.select("run_id", F.col("cluster_id").cast("int"), "__seed")
     ids = wanted.select("__seed").distinct()
     found = unique_vectors.join(ids, F.col(id_col) == F.col("__seed"), "left_semi").select(
-        F.col(id_col).alias("__seed"), F.col(features_col).cast("array<double>").alias("centroid")
+        F.col(id_col).alias("__seed"), F.col(features_col).cast("array<double>").alias("centroid"), F.lit(True).alias("__known")
     )
-    joined = wanted.join(found, "__seed", "left").select("run_id", "cluster_id", F.col("__seed").alias(id_col), "centroid")
+    joined = wanted.join(found, "__seed", "left").select("run_id", "cluster_id", F.col("__seed").alias(id_col), "centroid", "__known")
     rows = joined.collect()
-    unknown = sorted({r[id_col] for r in rows if r["centroid"] is None})
+    unknown = sorted({r[id_col] for r in rows if not r["__known"]})
     if unknown:
         raise ValueError(f"unknown seed ids: {unknown}")
     spark = unique_vectors.sparkSession
     schema = f"run_id bigint, cluster_id int, {id_col} {dict(unique_vectors.dtypes)[id_col]}, centroid array<double>"
     rows = sorted(rows, key=lambda r: (r["run_id"], r["cluster_id"]))
-    return spark.createDataFrame([(r["run_id"], r["cluster_id"], r[id_col], list(r["centroid"])) for r in rows], schema)
+    centroids = _filled(rows, unique_vectors, features_col)
+    return spark.createDataFrame([(r["run_id"], r["cluster_id"], r[id_col], c) for r, c in zip(rows, centroids)], schema)
 
 
 def _uniform(seed: int, run_id, id_col: str):
@@ -127,7 +138,7 @@ def seed_random(
         pending = retry
     out = []
     for run_id in sorted(picked):
-        for i, row in enumerate(picked[run_id]):
-            out.append((run_id, i, row[id_col], list(row["centroid"])))
+        for i, (row, c) in enumerate(zip(picked[run_id], _filled(picked[run_id], unique_vectors, features_col))):
+            out.append((run_id, i, row[id_col], c))
     schema = f"run_id bigint, cluster_id int, {id_col} {dict(unique_vectors.dtypes)[id_col]}, centroid array<double>"
     return spark.createDataFrame(out, schema)

@@ -138,8 +138,11 @@ def strict_posts(lines: DataFrame) -> DataFrame:
     """
     lines = lines if "path" in lines.columns else lines.withColumn("path", F.col("file_name"))
 
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        names = ["file_name", "post_id", "post_type", "body"]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(4)], names=names)
+
     def parse(batches):
-        schema = pa.schema([(k, pa.string()) for k in ("file_name", "post_id", "post_type", "body")])
         parser, path, name = None, None, None
 
         def feed(text: str, last: bool) -> list[tuple]:
@@ -155,9 +158,9 @@ def strict_posts(lines: DataFrame) -> DataFrame:
                     rows += feed("", True) if parser else []
                     parser, path, name = xmlrow.FileParser(), own_path, own_name
                 rows += feed((line or "") + "\n", False)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)] if rows else [pa.array([], pa.string())] * 4, schema=schema)
+            yield as_batch(rows)
         if parser:
-            feed("", True)
+            yield as_batch(feed("", True))
 
     ordered = lines.select("path", "file_name", "line_no", "line").repartition("path").sortWithinPartitions("path", "line_no")
     return ordered.mapInArrow(parse, "file_name string, post_id string, post_type string, body string")

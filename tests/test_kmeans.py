@@ -307,3 +307,17 @@ def test_pairwise_agreement_equals_pair_counting(spark):
 
     for (a, b), value in got.items():
         assert value == pytest.approx(ari(labels[a], labels[b]))
+
+
+def test_missing_seed_vector_and_coordinate_count_as_zeros(spark):
+    rows = [(0, None), (1, [3.0, None, 0.0]), (2, [2.0, 0.0, 0.0]), (3, [0.0, 1.0, None]), (4, [0.0, 5.0, 1.0]), (5, [None, 2.0, 0.0])]
+    table = spark.createDataFrame(rows, "id long, features array<double>")
+    filled = spark.createDataFrame([(i, [x or 0.0 for x in v or [0.0] * 3]) for i, v in rows], table.schema)
+    ids = spark.createDataFrame([(0,), (1,), (3,)], "id long")
+    fits = [lloyd.kmeans_fit(vectors, seed_lenient(vectors, ids)) for vectors in (table, filled)]
+    found, want = (sorted(tuple(r) for r in fit.assignments.collect()) for fit in fits)
+    assert found == want and len(found) == 6
+    assert [r["centroid"] for r in fits[0].centroids.collect()] == [r["centroid"] for r in fits[1].centroids.collect()]
+    assert seed_lenient(table, ids.filter("id = 0")).first()["centroid"] == [0.0, 0.0, 0.0]
+    runs = spark.createDataFrame([(0, 2, [0, 1])], "run_id long, k int, seed_ids array<long>")
+    assert [r["centroid"] for r in seed_strict(table, runs).collect()] == [[0.0] * 3, [3.0, 0.0, 0.0]]

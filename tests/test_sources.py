@@ -166,3 +166,17 @@ def test_read_posts_raw_attributes(spark, scratch):
     assert got == sorted([("x.v2.xml", "007", None, "a &amp; b\nc d"), ("x.v2.xml", None, "2", None)], key=repr)
     ids = sorted(r["id"] for r in src.with_doc_id(src.read_posts(spark, scratch)).collect())
     assert ids == ["x----2", "x--007--"]
+
+
+def test_rows_may_break_over_lines_anywhere(spark, scratch):
+    long = "x" * 5000
+    files = {
+        "first.xml": [f'<row Id="1" Body="{long}', 'more" />', '<row Id="2" Body="b" />'],
+        "last.xml": ['<row Id="3" Body="c" />', f'<row Id="4" Body="{long}', "", 'more" />'],
+        "only.xml": [f'<row Id="5" Body="{long}', f'{long}"', "/>"],
+    }
+    for name, rows in files.items():
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write("\n".join(['<?xml version="1.0"?>', "<posts>", *rows, "</posts>"]))
+    got = {r["post_id"]: r["body"] for r in src.read_posts(spark, scratch).coalesce(1).collect()}
+    assert got == {"1": f"{long} more", "2": "b", "3": "c", "4": f"{long}  more", "5": f"{long} {long}"}
