@@ -76,6 +76,24 @@ def labelled_assignments(result: lloyd.KMeansResult) -> DataFrame:
     return result.assignments.join(labels, "run_id")
 
 
+def best_runs(result: lloyd.KMeansResult, tolerance: float = 1e-9) -> DataFrame:
+    """Assignments of the best run for each ``k``, with ``k`` and the run's ``sse``.
+
+    The best run has the lowest error. Errors within a relative ``tolerance`` of
+    the lowest count as equal, since sums differ in their last digits from one
+    execution to the next; among those the lowest ``run_id`` wins. Vectors are
+    compared with the centroids of the winners only.
+    """
+    by_k: dict = {}
+    for run in sorted(result.runs, key=lambda r: r.run_id):
+        by_k.setdefault(run.k, []).append(run)
+    winners = [next(r for r in runs if r.sse <= min(x.sse for x in runs) * (1 + tolerance)) for runs in by_k.values()]
+    labels = result.spark.createDataFrame([(r.run_id, r.k, float(r.sse)) for r in winners], "run_id long, k int, sse double")
+    model = [m for m in result.scoring_model() if m["run_id"] in {r.run_id for r in winners}]
+    assigned = lloyd.assign_dataframe(result.data, model, result.id_col, result.features_col, None)
+    return assigned.join(F.broadcast(labels), "run_id")
+
+
 def sweep_report(result: lloyd.KMeansResult, id_col: str = "id") -> DataFrame:
     """One line per run: ``(k,(ids of cluster 0),(ids of cluster 1),...)``.
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docclust.functions import text as tf
 from docclust.operators import features as feat
 from docclust.operators import lloyd
 from docclust.operators.seeding import seed_lenient
-from docclust.session import spread
+from docclust.session import spread, written
 from docclust.sources import posts as src
 from docclust.sources import seeds as seed_src
 
@@ -23,6 +24,22 @@ def post_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.posts_as_docs(table(spark, tables_dir, "post_rows"))
 
 
+def post_rows_as_docs(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
+    """Every post row as a document ``id, content`` with further columns of the row."""
+    posts = table(spark, tables_dir, "post_rows")
+    return posts.select(tf.doc_id("file_name", "post_id", "post_type").alias("id"), *keep, tf.strip_tags("body").alias("content"))
+
+
+def parsed_lines(spark: SparkSession, tables_dir: str, name: str, quarantine_to: str) -> DataFrame:
+    """The posts of the dump lines in table ``name``; malformed lines are written to the new folder ``quarantine_to``.
+
+    The lines are parsed once, into a scratch table.
+    """
+    classified = written(src.classify_dump_lines(table(spark, tables_dir, name)), "dump-lines")
+    src.quarantine_from_classified(classified).write.mode("errorifexists").parquet(quarantine_to)
+    return src.rows_from_classified(classified)
+
+
 def post_vectors(spark: SparkSession, tables_dir: str, num_features: int = 50, cache: bool = True) -> tuple[DataFrame, feat.FeatureModel]:
     """TF-IDF vectors of every post row, weights fitted over all rows (cached unless asked not to)."""
     return feat.vectorize(post_docs(spark, tables_dir), "content", num_features, cache=cache)
@@ -76,6 +93,12 @@ def post_fit(spark: SparkSession, tables_dir: str, list_name: str = "centers.txt
     return lloyd.kmeans_fit(vectors, seeds, max_iter=100, tie_break="last"), model
 
 
+def post_fit_over(docs: DataFrame, spark: SparkSession, tables_dir: str) -> tuple[lloyd.KMeansResult, feat.FeatureModel, DataFrame]:
+    """The single fit over ``docs`` (from ``post_rows_as_docs``), and their vectors with the columns that ``docs`` carries."""
+    vectors, model = feat.vectorize(docs, cache=True)
+    return lloyd.kmeans_fit(vectors, seed_lenient(vectors, center_list(spark, tables_dir, "centers.txt"))), model, vectors
+
+
 def archive_fit(spark: SparkSession, tables_dir: str, list_name: str = "archive_centers.txt", **kw) -> lloyd.KMeansResult:
     """The single fit of the archived vectors from a seed list."""
     vectors = cached(archive_vectors(spark, tables_dir))
