@@ -15,9 +15,9 @@ from collections.abc import Callable
 import numpy as np
 
 #: Unicode's white space, as tokenizers' split patterns mean it; Python's \\s also takes the separators 1C to 1F.
-_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_STRETCH = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
-_BLANKS = [chr(c) for c in range(0x3001) if re.match(f"[{_BLANK}]", chr(c))]
+BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_STRETCH = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
+_BLANKS = [chr(c) for c in range(0x3001) if re.match(f"[{BLANK}]", chr(c))]
 _REMEMBERED = 400_000
 _CHARS_AT_ONCE = 1 << 20
 
@@ -30,10 +30,14 @@ def stretches(text: str) -> list[str]:
 
 
 class StretchEncoder:
-    """Token ids of texts, from a function that turns distinct stretches into their ids as 32-bit little-endian bytes."""
+    """Token ids of texts, from a function that turns distinct stretches into their ids as 32-bit little-endian bytes.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
+    ``cut`` takes a text apart; it may cut finer than ``stretches`` where the
+    tokenizer cuts as well.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], cut: Callable[[str], list[str]] = stretches):
+        self._encode, self._cut = encode, cut
         self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
@@ -49,13 +53,19 @@ class StretchEncoder:
         return out
 
     def _some(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        cut = [stretches(text) if text else [] for text in texts]
-        new = list(set().union(*cut).difference(self._known))
-        known = self._known
+        cut = [self._cut(text) if text else [] for text in texts]
+        distinct, known = set().union(*cut), self._known
+        new = list(distinct.difference(known))
+        if 2 * len(new) > len(distinct) and len(known) + len(new) > _REMEMBERED:
+            known.clear()  # the texts have changed so much that what is remembered no longer helps
+            new = list(distinct)
         known.update(zip(new, self._encode(new)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, one)), "<i4") for one in cut]
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, one)), "<i4") for one in cut]
+        if len(known) > _REMEMBERED:
+            # Common stretches came early and stay; the later ones are mostly rare.
+            for stretch in new:
+                del known[stretch]
+        return ids
 
 
 def slices(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:

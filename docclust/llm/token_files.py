@@ -11,9 +11,11 @@ files, in an index table.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from urllib.parse import quote
 
 import numpy as np
@@ -24,13 +26,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docclust.llm.pretokens import StretchEncoder, slices
+from docclust.llm.pretokens import BLANK, StretchEncoder, slices, stretches
 from docclust.llm.shared import saved, text_of
 from docclust.session import scratch_path
 
 _MARK = int.from_bytes(b"tokbits1", "little")
 BLOCK = 1 << 16
 _JOINED = 1000
+# Letters of most European languages, all of them letters in every version of Unicode, and ASCII's punctuation.
+_LATIN = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+_MARKS = r"!-/:-@\[-`{-~"
+_WORD = re.compile(f" ?[A-Za-z{_LATIN}]+|[{_MARKS}]+")
+#: A word, or the punctuation after it, if nothing else stands before the next blank; otherwise a whole stretch.
+_PIECE = re.compile(f" ?[A-Za-z{_LATIN}]++(?=[{_MARKS}]*+(?:[{BLANK}]|\\Z))|[{_MARKS}]++(?=[{BLANK}]|\\Z)|[{BLANK}]*+[^{BLANK}]++|[{BLANK}]++")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -103,34 +111,58 @@ class TokenFileReader:
         return ids[start - first * self._block :][:count]
 
 
-def stretch_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
-    """Encoder of stretches with a byte-level tokenizer.
+def cuts_words(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer takes texts as they are and cuts words from the punctuation after them, as most do."""
+    cut = tokenizer.pre_tokenizer
+    return bool(cut) and not tokenizer.normalizer and [piece for piece, _ in cut.pre_tokenize_str(" word,")] == ["\u0120word", ","]
 
-    Calls cost far more than characters, so ordinary stretches (a space and a
-    word) are joined and encoded together. Every character of a byte-level
-    token stands for one byte, so the tokens' lengths tell where each
-    stretch ends.
+
+def piece_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """Encoder of stretches, or of the pieces that ``_PIECE`` cuts, with a byte-level tokenizer.
+
+    Words and punctuation go to the tokenizer's model directly. For other
+    stretches, calls cost far more than characters, so those that begin with one
+    space are joined and encoded together. Every character of a byte-level token
+    stands for one byte, so the tokens' lengths tell where each stretch ends.
     """
     vocabulary = tokenizer.get_vocab()
     lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
     for token, number in vocabulary.items():
         lengths[number] = len(token)
-
-    def encode(stretches: list[str]) -> list[bytes]:
-        plain = [s for s in stretches if len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace()]
-        found = {}
+    direct = _WORD if cuts_words(tokenizer) else re.compile(r"(?!)")
+    # How the model spells the bytes of each character.
+    spelled = {ord(c): "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(c)) for c in " " + _LATIN} if cuts_words(tokenizer) else {}
+    tokenize, as_bytes = tokenizer.model.tokenize, [number.to_bytes(4, "little") for number in range(len(lengths))]
+
+    def from_model(piece: str) -> bytes:
+        spelling = piece.replace(" ", "\u0120") if piece.isascii() else piece.translate(spelled)
+        return b"".join([as_bytes[token.id] for token in tokenize(spelling)])
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        found = {piece: from_model(piece) for piece in pieces if direct.fullmatch(piece)}
+        others = [p for p in pieces if p not in found]
+        plain = [s for s in others if len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace()]
         groups = [plain[i : i + _JOINED] for i in range(0, len(plain), _JOINED)]
         for group, one in zip(groups, tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(one.ids)
             ends = np.cumsum([len(s.encode()) for s in group])
             found.update(zip(group, slices(ids, np.searchsorted(np.cumsum(lengths[ids]), ends) + 1)))
-        rest = [s for s in stretches if s not in found]
+        rest = [s for s in others if s not in found]
         found.update((s, np.array(one.ids, "<i4").tobytes()) for s, one in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
-        return [found[s] for s in stretches]
+        return [found[p] for p in pieces]
 
     return encode
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> tuple[Tokenizer, StretchEncoder]:
+    """The tokenizer and an encoder of texts, kept by a Python worker with the words they know from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return tokenizer, StretchEncoder(piece_ids(tokenizer), _PIECE.findall if cuts_words(tokenizer) else stretches)
+
+
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text and write its ids, each text closed by ``end_id``, in ascending order of ids.
 
@@ -147,10 +179,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-        encoder = StretchEncoder(stretch_ids(tokenizer))
+        tokenizer, encoder = _encoder(shared.value)
         writer, name = None, f"{folder}/{uuid.uuid4().hex}.tokens"
         for batch in batches:
             if writer is None:
