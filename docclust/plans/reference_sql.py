@@ -100,6 +100,10 @@ WITH a AS ({ASSIGN_FIRST_TIE})
 SELECT cluster_id, count(*) AS n_members, list_sort(list(id)) AS member_ids FROM a GROUP BY cluster_id
 """
 
+CLUSTER_MEMBER_ROWS = f"""
+SELECT cluster_id, id, count(*) AS n_rows FROM ({ASSIGN_FIRST_TIE}) GROUP BY cluster_id, id
+"""
+
 CLUSTERING_SSE = f"""
 WITH a AS ({ASSIGN_FIRST_TIE})
 SELECT CAST(0 AS BIGINT) AS run_id, count(*) AS n_docs, coalesce(sum(distance * distance), 0.0) AS sse,
@@ -359,6 +363,7 @@ ORACLES = {
     "assign_first_tie": ASSIGN_FIRST_TIE,
     "assign_last_tie": ASSIGN_LAST_TIE,
     "cluster_members": CLUSTER_MEMBERS,
+    "cluster_member_rows": CLUSTER_MEMBER_ROWS,
     "clustering_sse": CLUSTERING_SSE,
     "read_run_specs": READ_RUN_SPECS,
     "validate_run_seeds": VALIDATE_RUN_SEEDS,

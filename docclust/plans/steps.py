@@ -79,6 +79,11 @@ def cluster_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cen.cluster_members(assign_first_tie(spark, tables_dir))
 
 
+def cluster_member_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same assignment with one row per cluster and member id, for clusters too large for a single row."""
+    return assign_first_tie(spark, tables_dir).groupBy("cluster_id", "id").agg(F.count("*").alias("n_rows"))
+
+
 def _first_tie_members(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     vectors, seeds = _archive_seeds(spark, tables_dir)
     members = asg.assign_clusters(vectors, seeds, "first", keep=("features",))

@@ -20,6 +20,7 @@ QUERIES = {
     "assign_first_tie": steps.assign_first_tie,
     "assign_last_tie": steps.assign_last_tie,
     "cluster_members": steps.cluster_members,
+    "cluster_member_rows": steps.cluster_member_rows,
     "clustering_sse": steps.clustering_sse,
     "read_run_specs": steps.read_run_specs,
     "validate_run_seeds": steps.validate_run_seeds,
