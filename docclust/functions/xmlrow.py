@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import xml.parsers.expat
+from xml.sax.saxutils import escape
 
 ATTRIBUTES = ("Id", "PostTypeId", "ParentId", "Body", "Title", "Tags", "Score", "OwnerUserId", "CreationDate", "LastActivityDate")
 
@@ -48,6 +49,12 @@ def classify_line(line: str | None) -> tuple[str, dict | None]:
     return "row", seen[0][1]
 
 
+def row_line(attrs: dict) -> str:
+    """A ``row`` element on one line, from which a parser reads exactly these attributes."""
+    kept_apart = {'"': "&quot;", "\n": "&#10;", "\r": "&#13;", "\t": "&#9;"}
+    return "<row" + "".join(f' {name}="{escape(value, kept_apart)}"' for name, value in attrs.items()) + "/>"
+
+
 class FileParser:
     """Reads one dump file piece by piece; raises ``ExpatError`` where it is not well-formed XML."""
 

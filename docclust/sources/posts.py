@@ -80,6 +80,33 @@ def parse_dump_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows_from_classified(classified), quarantine_from_classified(classified)
 
 
+@F.arrow_udf(T.StructType([T.StructField(n, T.StringType()) for n in ("kind", "clean")]))
+def _clean_lines(lines: pa.Array) -> pa.Array:
+    found = [xmlrow.classify_line(line) for line in lines.to_pylist()]
+    clean = [None if attrs is None else xmlrow.row_line(attrs) for _, attrs in found]
+    return pa.StructArray.from_arrays([pa.array([kind for kind, _ in found], pa.string()), pa.array(clean, pa.string())], names=["kind", "clean"])
+
+
+_clean_lines = _clean_lines.asNondeterministic()
+
+
+def repaired_lines(lines: DataFrame) -> DataFrame:
+    """Every input column plus ``kind`` (see :func:`classify_dump_lines`) and ``clean``: the post with all its attributes, written anew."""
+    return lines.withColumn("__c", _clean_lines("line")).select("*", "__c.*").drop("__c")
+
+
+def whole_files(repaired: DataFrame) -> DataFrame:
+    """``file_name, part, line_no, line`` of well-formed files that hold the posts of :func:`repaired_lines`.
+
+    Sorted by part and line number, a file's lines are its opening, its posts
+    and its end. A file without a post keeps its root element.
+    """
+    frame = F.array(*[F.struct(F.lit(part).alias("part"), F.lit(line).alias("line")) for part, line in ((0, "<posts>"), (2, "</posts>"))])
+    around = repaired.select("file_name").distinct().select("file_name", F.inline(frame)).withColumn("line_no", F.lit(0).cast("long"))
+    rows = repaired.filter("kind = 'row'").select("file_name", F.lit(1).alias("part"), "line_no", F.col("clean").alias("line"))
+    return rows.unionByName(around)
+
+
 def unclosed_files(lines: DataFrame) -> DataFrame:
     """Files with no line equal, after trimming, to ``</posts>``, at their last line."""
     closing = F.regexp_replace(F.col("line"), "^[ \\t\\r\\n\ufeff]+|[ \\t\\r\\n]+$", "") == "</posts>"

@@ -26,14 +26,14 @@ from docclust.sources import posts as src
 from docclust.sources.sinks import finished_folders, path_exists
 
 
-def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+def arriving(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(path)
 
 
-def _run(writer, available_now: bool):
+def started(writer, available_now: bool):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
@@ -78,7 +78,7 @@ def stream_parse_dump_lines(
     available_now: bool = True,
 ):
     """Parse arriving dump lines; rows go to ``<output_dir>/rows``, bad lines to ``<output_dir>/quarantine``."""
-    lines = _source(spark, source, lines_schema, files_per_batch)
+    lines = arriving(spark, source, lines_schema, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = src.classify_dump_lines(batch).persist()
@@ -86,7 +86,7 @@ def stream_parse_dump_lines(
         write_batch(src.quarantine_from_classified(classified), f"{output_dir}/quarantine", batch_id)
         classified.unpersist()
 
-    return _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir), available_now)
+    return started(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def stream_assign_posts(
@@ -101,10 +101,10 @@ def stream_assign_posts(
     available_now: bool = True,
 ):
     """Vectorize arriving post rows with fixed weights and assign them with fixed centroids (file sink)."""
-    posts = _source(spark, source, posts_schema, files_per_batch)
+    posts = arriving(spark, source, posts_schema, files_per_batch)
     scored = assigned_posts(posts, model, fit)
     writer = scored.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
-    return _run(writer, available_now)
+    return started(writer, available_now)
 
 
 def assigned_posts(posts: DataFrame, model: FeatureModel, fit: lloyd.KMeansResult | SavedClustering, keep: tuple[str, ...] = ("id",)) -> DataFrame:
@@ -132,7 +132,7 @@ def stream_assign_dump_lines(
     available_now: bool = True,
 ):
     """Parse arriving dump lines and score the posts; scores to ``rows``, bad lines to ``quarantine``."""
-    lines = _source(spark, source, lines_schema, files_per_batch)
+    lines = arriving(spark, source, lines_schema, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = src.classify_dump_lines(batch).persist()
@@ -143,7 +143,7 @@ def stream_assign_dump_lines(
         write_batch(src.quarantine_from_classified(classified), f"{output_dir}/quarantine", batch_id)
         classified.unpersist()
 
-    return _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir), available_now)
+    return started(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def _utc_day(ts):
@@ -166,7 +166,7 @@ def stream_cluster_daily_counts(
     No watermark: a late row still lands in its own day. State holds one
     count per cluster and day.
     """
-    posts = _source(spark, source, posts_schema, files_per_batch)
+    posts = arriving(spark, source, posts_schema, files_per_batch)
     counts = assigned_posts(posts, model, fit).groupBy("cluster_id", _utc_day(F.col("creation_date")).alias("day")).agg(
         F.count("*").alias("n_posts")
     )
@@ -175,7 +175,7 @@ def stream_cluster_daily_counts(
         write_batch(batch, output_dir, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now)
+    return started(writer, available_now)
 
 
 def latest_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -203,12 +203,12 @@ def stream_cluster_counts_watermark(
     A day's count is appended once the watermark passes the day's end, so
     state stays bounded by the days still open.
     """
-    posts = _source(spark, source, posts_schema, files_per_batch)
+    posts = arriving(spark, source, posts_schema, files_per_batch)
     scored = assigned_posts(posts, model, fit).withWatermark("creation_date", delay)
     counts = scored.groupBy(F.window("creation_date", "1 day"), "cluster_id").agg(F.count("*").alias("n_posts"))
     out = counts.select("cluster_id", _utc_day(F.col("window.start")).alias("day"), "n_posts")
     writer = out.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
-    return _run(writer, available_now)
+    return started(writer, available_now)
 
 
 def stream_dedupe_doc_ids(
@@ -226,12 +226,12 @@ def stream_dedupe_doc_ids(
     in RocksDB, so it may outgrow memory, and checkpointed, so a restart never re-emits an id.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    posts = _source(spark, source, posts_schema, files_per_batch)
+    posts = arriving(spark, source, posts_schema, files_per_batch)
     rows = posts.select(
         src.tf.doc_id("file_name", "post_id", "post_type").alias("id"), "file_name", "post_id", "post_type", "creation_date", "body"
     )
     writer = rows.dropDuplicates(["id"]).writeStream.format("parquet").option("path", output_dir)
-    return _run(writer.option("checkpointLocation", checkpoint_dir).outputMode("append"), available_now)
+    return started(writer.option("checkpointLocation", checkpoint_dir).outputMode("append"), available_now)
 
 
 def stream_upsert_corpus(
@@ -259,7 +259,7 @@ def stream_upsert_corpus(
     """
     if latest_snapshot(spark, corpus_dir) is None:
         write_snapshot(as_corpus_rows(base, "base"), corpus_dir, -1)
-    lines = _source(spark, source, lines_schema, files_per_batch)
+    lines = arriving(spark, source, lines_schema, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         classified = src.classify_dump_lines(batch).persist()
@@ -269,7 +269,7 @@ def stream_upsert_corpus(
         if (batch_id + 1) % compact_every == 0:
             compact_corpus(spark, corpus_dir)
 
-    return _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), available_now)
+    return started(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def write_snapshot(rows: DataFrame, corpus_dir: str, upto: int) -> None:
