@@ -67,7 +67,8 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str], into: str = "nex
     The ids are cut into ranges at ids that exist, one range per shuffle
     partition. The first row of a range is also sent to the range before it,
     so no order over the whole table is needed. Rows without an id come
-    before all others.
+    before all others, and the last row is followed by the first one with an
+    id, if there is one. Ids are numbers or times.
     """
     parts = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     steps = F.array(*[F.lit(i / parts) for i in range(parts)])
@@ -78,7 +79,10 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str], into: str = "nex
     cut = F.array(*[F.lit(b) for b in bounds])
     mine = F.size(F.filter(cut, lambda b: b <= F.col(id_col)))
     own = F.struct(mine.alias("range"), F.lit(False).alias("copy"))
-    before = F.struct(F.when(mine == 1, len(bounds)).otherwise(mine - 1).alias("range"), F.lit(True).alias("copy"))
-    sent = docs.withColumn("_at", F.explode(F.when(F.array_contains(cut, F.col(id_col)), F.array(own, before)).otherwise(F.array(own))))
+    copy_to = lambda place: F.struct(place.alias("range"), F.lit(True).alias("copy"))
+    # The first id follows both the last one and the rows without an id, which are range 0.
+    copies = F.when(mine == 1, F.array(copy_to(F.lit(0)), copy_to(F.lit(len(bounds))))).otherwise(F.array(copy_to(mine - 1)))
+    sent = docs.withColumn("_at", F.explode(F.when(F.array_contains(cut, F.col(id_col)), F.concat(F.array(own), copies)).otherwise(F.array(own))))
     order = Window.partitionBy("_at.range").orderBy("_at.copy", id_col)
-    return sent.withColumn(into, F.lead(F.struct(*columns)).over(order)).filter(~F.col("_at.copy")).drop("_at")
+    row = F.struct(*columns)
+    return sent.withColumn(into, F.coalesce(F.lead(row).over(order), F.first(row).over(order))).filter(~F.col("_at.copy")).drop("_at")

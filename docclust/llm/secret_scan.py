@@ -41,6 +41,11 @@ _PRIVATE_KEY = r"""(?x)-----BEGIN\ [A-Z ]{0,20}PRIVATE\ KEY-----
       | [^\S\r\n]*+ [\r\n] (?:[\s>\#"'+,;/*|-]|\\[nr])*+ [A-Za-z0-9+/=\\]++ (?=["'+,; \t]*+(?:[\r\n]|\Z)) )*+
 )"""
 
+#: Two JSON parts and a signature, with what is written onto the first part. What follows a run of letters is
+#: looked at once, from the start of the run; trying it from every "eyJ" takes quadratic time.
+_WEB_TOKEN = r"""(?x)(?<![A-Za-z0-9_-]) (?= [A-Za-z0-9_-]++ \.eyJ[A-Za-z0-9_-]{8,}+ \.[A-Za-z0-9_-]{8} )
+[A-Za-z0-9_-]*? eyJ[A-Za-z0-9_-]{8,}+ \.eyJ[A-Za-z0-9_-]{8,}+ \.[A-Za-z0-9_-]{8,}+"""
+
 #: The three base kinds, then kinds with a fixed mark of their own.
 RULES = (
     Rule("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
@@ -49,7 +54,7 @@ RULES = (
     Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("web_token", _WEB_TOKEN),
     Rule("url_login", r"://[^\s:/@]*:[^\s/@]{6,}@"),
 )
 
