@@ -96,7 +96,8 @@ def count_phrases(numbers: np.ndarray, hashes: np.ndarray, words: np.ndarray, pa
     found.append(counted(a[at] * len(hashes) + b[at], since[at], [a[at], b[at]]))
     known = np.full(len(a), _NEVER, np.int64)
     at = np.flatnonzero(since < _NEVER)
-    known[at] = pairs[pair_place(hashes[a[at]], hashes[b[at]])]
+    # Another pair may have marked the place before the words of this one were frequent.
+    known[at] = np.maximum(since[at], pairs[pair_place(hashes[a[at]], hashes[b[at]])])
     since = np.maximum(known[:-1], known[1:])
     at = np.flatnonzero(running(since))
     _, pair = np.unique(a[at] * len(hashes) + b[at], return_inverse=True)

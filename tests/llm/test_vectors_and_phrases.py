@@ -177,6 +177,18 @@ def test_phrases_are_exact_when_places_are_shared(spark, texts, monkeypatch):
     assert rows_of(collocations.collocations(table, 1000, 10)) == sorted(plain_phrases(texts, 10, 1000), key=repr)
 
 
+def test_late_words_get_a_full_circle_where_another_pair_marked_their_place():
+    numbers, hashes, shards, found = np.array([1, 2, 3]), np.arange(4, dtype=np.uint64), 3, 0
+    for step in range(9):
+        words, pairs = (np.full(collocations._PLACES, collocations._NEVER, np.uint8) for _ in range(2))
+        # The first word becomes frequent in step 3, but the places of both pairs were marked in step 2.
+        for table, places, since in ((words, [2, 3], 1), (pairs, [1, 2], 2), (words, [1], 3)):
+            if since <= step:
+                table[places] = since
+        found += collocations.count_phrases(numbers, hashes, words, pairs, step, shards)[-1][-1].sum()
+    assert found == shards
+
+
 def test_no_phrases(spark):
     table = spark.createDataFrame([("en", None), (None, "one two three")], "lang string, text string")
     assert collocations.collocations(table).count() == 0
