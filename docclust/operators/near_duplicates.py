@@ -25,6 +25,8 @@ from docclust.functions.vectors import cosine_distance, is_zero_vector
 from docclust.operators.kernel import dense_matrix
 from docclust.session import written
 
+_SIGNS_AT_ONCE = 1 << 20
+
 
 def band_layout(n_vectors: int, max_distance: float, max_miss: float = 0.001) -> tuple[int, int]:
     """Number of bands and of signs per band for ``n_vectors`` distinct vectors."""
@@ -34,6 +36,19 @@ def band_layout(n_vectors: int, max_distance: float, max_miss: float = 0.001) ->
     return bands, bits
 
 
+def band_keys(vectors: np.ndarray, planes: np.ndarray, mix: np.ndarray) -> np.ndarray:
+    """One key per vector and band, from the signs of its projections; ``mix`` has a number for each sign of a band.
+
+    A bounded number of projections is held at a time, however many bands there are.
+    """
+    step = max(1, _SIGNS_AT_ONCE // len(planes))
+    found = np.empty((len(vectors), len(planes) // len(mix)), np.int64)
+    for start in range(0, len(vectors), step):
+        signs = (vectors[start : start + step] @ planes.T >= 0).reshape(-1, found.shape[1], len(mix))
+        found[start : start + step] = signs.astype(np.int64) @ mix
+    return found
+
+
 def _band_keys(dim: int, bands: int, bits: int, seed: int):
     random = np.random.default_rng(seed)
     planes = random.standard_normal((bands * bits, dim))
@@ -41,8 +56,7 @@ def _band_keys(dim: int, bands: int, bits: int, seed: int):
 
     @F.arrow_udf("array<bigint>")
     def keys(features: pa.Array) -> pa.Array:
-        signs = (dense_matrix(features, dim) @ planes.T >= 0).reshape(-1, bands, bits)
-        found = signs.astype(np.int64) @ mix
+        found = band_keys(dense_matrix(features, dim), planes, mix)
         return pa.ListArray.from_arrays(np.arange(0, found.size + 1, bands, dtype=np.int32), pa.array(found.ravel()))
 
     return keys

@@ -1,7 +1,9 @@
 """Queries over the post fit, sweeps and refreshes on a small made-up corpus with known clusters."""
 
 import datetime
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from docclust.operators import features as feat
@@ -147,3 +149,14 @@ def test_band_layout_keeps_the_miss_rate():
         bands, bits = nd.band_layout(n, 0.001)
         same_sign = 1 - 0.04472508 / 3.14159265  # the angle at cosine distance 0.001
         assert (1 - same_sign**bits) ** bands <= 0.001
+
+
+def test_band_keys_hold_few_signs_at_a_time():
+    rng = np.random.default_rng(3)
+    vectors, planes, mix = rng.normal(size=(6000, 8)), rng.normal(size=(3000, 8)), rng.integers(-(2**63), 2**63, 100, dtype=np.int64)
+    tracemalloc.start()
+    found = nd.band_keys(vectors, planes, mix)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
+    assert (found[5990:] == ((vectors[5990:] @ planes.T >= 0).reshape(10, 30, 100).astype(np.int64) @ mix)).all()
