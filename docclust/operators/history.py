@@ -9,6 +9,9 @@ from docclust.operators.corpus import CORPUS_COLUMNS
 
 HISTORY_COLUMNS = ("id", "version", "valid_from", "valid_to", "source") + tuple(c for c in CORPUS_COLUMNS if c not in ("id", "source", "last_activity_date"))
 
+#: Hashes that tell which ids a month names; they bound what is sent to every task.
+_PLACES = 1 << 22
+
 
 def one_row_per_version(rows: DataFrame, sources: tuple[str, ...]) -> DataFrame:
     """One row per id and ``last_activity_date``, from the source named last in ``sources``.
@@ -34,12 +37,14 @@ def take_in(history: DataFrame, posts: DataFrame, sources: tuple[str, ...]) -> D
 
     Posts may come in any order and again and again: the result depends only
     on which posts were ever taken in. Histories of ids that ``posts`` does not
-    name pass through as they are, without being grouped or numbered anew.
+    name pass through as they are, without being shuffled or numbered anew. A few
+    that share the hash of a named id are numbered anew, which changes nothing.
     """
-    named = posts.select("id").distinct()
-    touched = history.join(named, "id", "left_semi").withColumnRenamed("valid_from", "last_activity_date").select(*CORPUS_COLUMNS)
+    place = F.pmod(F.xxhash64("id"), F.lit(_PLACES))
+    named, history = F.broadcast(posts.select(place.alias("place")).distinct()), history.withColumn("place", place)
+    touched = history.join(named, "place", "left_semi").withColumnRenamed("valid_from", "last_activity_date").select(*CORPUS_COLUMNS)
     renewed = numbered_versions(one_row_per_version(touched.unionByName(posts), sources))
-    return history.join(named, "id", "left_anti").unionByName(renewed)
+    return history.join(named, "place", "left_anti").drop("place").unionByName(renewed)
 
 
 def corpus_at(history: DataFrame, moment: str) -> DataFrame:

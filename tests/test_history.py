@@ -72,3 +72,26 @@ def test_corpus_of_a_past_moment(spark):
     assert at("2024-01-01 00:00:00") == {"x": "oldest"}
     assert at("2024-02-01 00:00:00") == {"x": "second"}
     assert at("2024-05-01 00:00:00") == {"x": "third", "y": "first"}
+
+
+def test_histories_that_a_month_does_not_name_are_not_shuffled(spark, monkeypatch, capsys):
+    # Made-up posts: a long history, and a month with a new version of one post.
+    posts = lambda source, ids, day: spark.range(*ids).selectExpr(
+        "concat('p', id) id", f"'{source}' source", "'a.xml' file_name", "string(id) post_id", "'1' post_type", "string(NULL) parent_id", "timestamp(NULL) creation_date",
+        f"timestamp'{day}' last_activity_date", "1 score", "1L owner_user_id", "string(NULL) title", "string(NULL) tags", "'text' body",
+    )
+    old = history.numbered_versions(history.one_row_per_version(posts("base", (0, 500), "2024-01-01"), ("base", "month1"))).localCheckpoint()
+    take_in = lambda: history.take_in(old, posts("month1", (7, 8), "2024-02-01"), ("base", "month1"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        take_in().explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
+    found = rows(take_in())
+    assert len(found) == 501 and [r[1] for r in found if r[0] == "p7"] == [1, 2]
+    # Ids that share a hash with a named one are numbered anew, to the same result.
+    monkeypatch.setattr(history, "_PLACES", 2)
+    assert rows(take_in()) == found
