@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SUM_CHUNK = 64
+# Vectors that are packed together.
+BLOCK_ROWS = 1024
 # Centroids that are compared with a batch at a time, so memory does not grow with their number.
 CENTROID_BLOCK = 1024
 SUMS_SCHEMA = pa.schema(
@@ -111,18 +113,47 @@ def _runs_by_row_set(groups, model: list[dict], rows: int):
             yield run, idx
 
 
-def partial_sums(batches, model: list[dict], dim: int, features_col: str, group_col: str | None):
-    """Per-partition sums, counts and squared distances for every run and cluster."""
+def pack(batches, dim: int, features_col: str, group_col: str | None):
+    """Vectors in blocks of ``BLOCK_ROWS``: their number, coordinates and groups.
+
+    Coordinates are kept as bytes, which travel much faster than lists of
+    numbers. Where most are 0, only the others are kept, with their positions
+    in ``at``.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK_ROWS):
+            part = batch.slice(start, BLOCK_ROWS)
+            values, at = dense_matrix(part.column(features_col), dim).ravel(), None
+            used = np.flatnonzero(values)
+            if 2 * len(used) < len(values):
+                values, at = values[used], used.astype(np.int32).tobytes()
+            block = {"n": pa.array([part.num_rows], pa.int32()), "at": pa.array([at], pa.binary()), "numbers": pa.array([values.tobytes()], pa.binary())}
+            if group_col:
+                groups = part.column(group_col)
+                block["groups"] = pa.array([groups.to_pylist()], pa.list_(groups.type))
+            yield pa.RecordBatch.from_pydict(block)
+
+
+def unpacked(batches, dim: int):
+    """The matrix and the groups (or None) of every block made by :func:`pack`."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            rows, at = batch.column("n")[i].as_py(), batch.column("at")[i]
+            X = np.frombuffer(batch.column("numbers")[i].as_buffer() or b"", np.float64)
+            if at.is_valid:
+                X, used = np.zeros(rows * dim), X
+                X[np.frombuffer(at.as_buffer(), np.int32)] = used
+            yield X.reshape(rows, dim), batch.column("groups")[i].values if "groups" in batch.schema.names else None
+
+
+def partial_sums(blocks, model: list[dict], dim: int):
+    """Per-partition sums, counts and squared distances for every run and cluster, from blocks made by :func:`pack`."""
     acc = {}
     for run in model:
         m = len(run["ids"])
         acc[run["run_id"]] = [np.zeros((m, dim)), np.zeros(m, dtype=np.int64), np.zeros(m), np.zeros(m, dtype=np.int64)]
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        X = dense_matrix(batch.column(features_col), dim)
+    for X, groups in unpacked(blocks, dim):
         xn = np.sqrt((X * X).sum(axis=1))
-        groups = batch.column(group_col) if group_col else None
         for run, idx in _runs_by_row_set(groups, model, X.shape[0]):
             if idx.size == 0:
                 continue

@@ -2,7 +2,7 @@
 
 Every run of a sweep keeps its own centroids, stopping rule and iteration
 count, but all active runs share one scan of the persisted vectors per
-iteration. The scan runs a NumPy kernel per Arrow batch that assigns each
+iteration. The scan runs a NumPy kernel per block of vectors that assigns each
 vector to its nearest centroid and folds it into per-partition sums, so what
 crosses the network per iteration is ``partitions x clusters x dimensions``
 numbers, never the corpus. Only the new centroids reach the driver.
@@ -214,15 +214,27 @@ def _live_model(runs: list[RunState], tie_break: str) -> list[dict]:
     return model
 
 
-def _step(data: DataFrame, model: list[dict], dim: int, features_col: str, group_col: str | None) -> dict:
+def _packed(data: DataFrame, dim: int, features_col: str, group_col: str | None) -> DataFrame:
+    """The vectors in blocks of bytes, cached: every iteration reads them, and most coordinates of a text are 0."""
+    schema = "n int, at binary, numbers binary"
+    if group_col:
+        schema += f", groups array<{data.schema[group_col].dataType.simpleString()}>"
+
+    def pack(batches):
+        return kernel.pack(batches, dim, features_col, group_col)
+
     cols = [features_col] + ([group_col] if group_col else [])
+    return data.select(*cols).mapInArrow(pack, schema).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _step(blocks: DataFrame, model: list[dict], dim: int) -> dict:
     schema = "run_id long, cluster_id int, chunk int, n long, sse double, n_undefined long, sums array<double>"
 
     def fold(batches):
-        return kernel.partial_sums(batches, model, dim, features_col, group_col)
+        return kernel.partial_sums(batches, model, dim)
 
     # Partial sums of a cluster meet in one task and are added there; only the totals reach the driver.
-    parts = data.select(*cols).mapInArrow(fold, schema).repartition("run_id", "cluster_id", "chunk")
+    parts = blocks.mapInArrow(fold, schema).repartition("run_id", "cluster_id", "chunk")
     out: dict = {}
     for run_id, cluster_id, chunk, n, sse, n_undefined, sums in parts.mapInArrow(kernel.add_sums, schema).collect():
         entry = out.setdefault((run_id, cluster_id), {"n": 0, "sse": 0.0, "n_undefined": 0, "sums": np.zeros(dim)})
@@ -372,13 +384,14 @@ def kmeans(
     dim = int(states[0].C.shape[1])
     tol_value = default_tol(dim) if tol is None else float(tol)
     steps_here = 0
+    blocks = _packed(data, dim, features_col, group_col)
     while True:
         active = [r for r in states if not r.done]
         if not active or (pause_after is not None and steps_here >= pause_after):
             break
         t0 = time.perf_counter()
         model = _live_model(active, tie_break)
-        stats = _step(data, model, dim, features_col, group_col)
+        stats = _step(blocks, model, dim)
         seconds = time.perf_counter() - t0
         steps_here += 1
         for run in active:
@@ -402,6 +415,7 @@ def kmeans(
                 run.C = M
         if state_dir:
             save_state(spark, state_dir, max(r.iteration for r in states), states, history)
+    blocks.unpersist()
 
     final_model = _live_model(states, tie_break)
     assignments = assign_dataframe(data, final_model, id_col, features_col, group_col)

@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from docclust.operators import assign as asg
 from docclust.operators import centroids as cen
-from docclust.operators import lloyd
+from docclust.operators import kernel, lloyd
 from docclust.operators.seeding import seed_lenient, seed_random, seed_strict
 from docclust.operators.sweep import kmeans_sweep, sweep_report
 from tests import brute_force_model as ref
@@ -321,3 +323,18 @@ def test_missing_seed_vector_and_coordinate_count_as_zeros(spark):
     assert seed_lenient(table, ids.filter("id = 0")).first()["centroid"] == [0.0, 0.0, 0.0]
     runs = spark.createDataFrame([(0, 2, [0, 1])], "run_id long, k int, seed_ids array<long>")
     assert [r["centroid"] for r in seed_strict(table, runs).collect()] == [[0.0] * 3, [3.0, 0.0, 0.0]]
+
+
+def test_packed_vectors_keep_every_number_in_little_space():
+    rng = np.random.default_rng(5)
+    texts = np.zeros((2500, 1024))
+    texts[np.arange(2500)[:, None], rng.integers(0, 1024, (2500, 20))] = rng.random((2500, 20)) + 0.5
+    texts[1024:2048] = 0
+    for X, most in ((texts, texts.nbytes / 20), (rng.random((1500, 3)), 1500 * 3 * 8)):
+        groups = [None if i % 7 == 0 else f"g{i % 3}" for i in range(len(X))]
+        batch = pa.RecordBatch.from_pydict({"features": pa.array(list(X), pa.list_(pa.float64())), "site": pa.array(groups)})
+        packed = list(kernel.pack([batch], X.shape[1], "features", "site"))
+        found = list(kernel.unpacked(packed, X.shape[1]))
+        assert np.array_equal(np.concatenate([x for x, _ in found]), X)
+        assert [g for _, own in found for g in own.to_pylist()] == groups
+        assert sum(len(b["at"][0].as_py() or b"") + len(b["numbers"][0].as_py()) for b in packed) <= most
