@@ -19,11 +19,19 @@ from docclust.functions import xmlrow
 _PARSED_TYPE = T.StructType([T.StructField(n, T.StringType()) for n in ("kind", *xmlrow.ATTRIBUTES)])
 
 
-@F.arrow_udf(_PARSED_TYPE)
-def _parse_lines(lines: pa.Array) -> pa.Array:
+# Lines that a task holds as Python objects at a time.
+_LINES_AT_ONCE = 500
+
+
+def _in_slices(lines: pa.Array, made) -> pa.Array:
+    """``made`` over short slices of ``lines``, so that memory does not follow the size of a batch."""
+    return pa.concat_arrays([made(lines.slice(start, _LINES_AT_ONCE).to_pylist()) for start in range(0, max(len(lines), 1), _LINES_AT_ONCE)])
+
+
+def _parsed(lines: list[str | None]) -> pa.Array:
     kinds = []
     columns = {a: [] for a in xmlrow.ATTRIBUTES}
-    for line in lines.to_pylist():
+    for line in lines:
         kind, attrs = xmlrow.classify_line(line)
         kinds.append(kind)
         for a in xmlrow.ATTRIBUTES:
@@ -32,6 +40,11 @@ def _parse_lines(lines: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(arrays, names=["kind", *xmlrow.ATTRIBUTES])
 
 
+@F.arrow_udf(_PARSED_TYPE)
+def _parse_lines(lines: pa.Array) -> pa.Array:
+    return _in_slices(lines, _parsed)
+
+
 # Spark repeats a deterministic function for each place that uses its result, filters included.
 _parse_lines = _parse_lines.asNondeterministic()
 
@@ -80,13 +93,17 @@ def parse_dump_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows_from_classified(classified), quarantine_from_classified(classified)
 
 
-@F.arrow_udf(T.StructType([T.StructField(n, T.StringType()) for n in ("kind", "clean")]))
-def _clean_lines(lines: pa.Array) -> pa.Array:
-    found = [xmlrow.classify_line(line) for line in lines.to_pylist()]
+def _cleaned(lines: list[str | None]) -> pa.Array:
+    found = [xmlrow.classify_line(line) for line in lines]
     clean = [None if attrs is None else xmlrow.row_line(attrs) for _, attrs in found]
     return pa.StructArray.from_arrays([pa.array([kind for kind, _ in found], pa.string()), pa.array(clean, pa.string())], names=["kind", "clean"])
 
 
+@F.arrow_udf(T.StructType([T.StructField(n, T.StringType()) for n in ("kind", "clean")]))
+def _clean_lines(lines: pa.Array) -> pa.Array:
+    return _in_slices(lines, _cleaned)
+
+
 _clean_lines = _clean_lines.asNondeterministic()
 
 

@@ -1,7 +1,9 @@
 """Dump-line parsing, strict whole-file reading, seed files and run files."""
 
 import datetime
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,3 +182,15 @@ def test_rows_may_break_over_lines_anywhere(spark, scratch):
             file.write("\n".join(['<?xml version="1.0"?>', "<posts>", *rows, "</posts>"]))
     got = {r["post_id"]: r["body"] for r in src.read_posts(spark, scratch).coalesce(1).collect()}
     assert got == {"1": f"{long} more", "2": "b", "3": "c", "4": f"{long}  more", "5": f"{long} {long}"}
+
+
+def test_parsing_holds_few_lines_at_a_time():
+    # Posts made up for the test.
+    lines = pa.array([f'<row Id="{i}" PostTypeId="1" Body="{"word " * 200}{i}" />' for i in range(10_000)] + [None, "<row"])
+    for parse in (src._parse_lines.func, src._clean_lines.func):
+        tracemalloc.start()
+        kinds = parse(lines).field("kind").to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert kinds.count("row") == 10_000 and kinds[-1] == "bad"
+        assert peak < 5_000_000
