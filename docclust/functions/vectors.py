@@ -23,26 +23,29 @@ def hash_buckets(words: str | Column, num_features: int = 50) -> Column:
     return F.transform(_col(words), lambda w: F.pmod(F.hash(w), F.lit(num_features)))
 
 
-def _counts_udf(num_features: int):
+def _counts_udf(num_features: int, weights: list[float] | None):
     @F.arrow_udf("array<double>")
     def bucket_counts_arrow(buckets: pa.Array) -> pa.Array:
         rows = len(buckets)
         values = pc.list_flatten(buckets).to_numpy(zero_copy_only=False).astype(np.int64)
         parents = pc.list_parent_indices(buckets).to_numpy(zero_copy_only=False).astype(np.int64)
         counts = np.bincount(parents * num_features + values, minlength=rows * num_features)
+        counts = counts.astype(np.float64).reshape(rows, num_features)
+        if weights is not None:
+            counts *= np.asarray(weights)
         offsets = np.arange(0, rows * num_features + 1, num_features, dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(counts.astype(np.float64)))
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(counts.ravel()))
 
     return bucket_counts_arrow
 
 
-def bucket_counts(buckets: str | Column, num_features: int = 50) -> Column:
-    """Dense term counts: element b is how many entries of ``buckets`` equal b.
+def bucket_counts(buckets: str | Column, num_features: int = 50, weights: list[float] | None = None) -> Column:
+    """Dense term counts: element b is how many entries of ``buckets`` equal b, times ``weights[b]`` if there are weights.
 
     Runs as an Arrow-batched UDF: one ``bincount`` per batch, no per-row
     Python. A null list counts as empty.
     """
-    return _counts_udf(int(num_features))(F.coalesce(_col(buckets), F.array().cast("array<int>")))
+    return _counts_udf(int(num_features), weights)(F.coalesce(_col(buckets), F.array().cast("array<int>")))
 
 
 def dot(a: str | Column, b: str | Column) -> Column:

@@ -76,15 +76,17 @@ def _nonzero_positions(counts: Column) -> Column:
     return F.filter(positions, lambda i: i >= 0)
 
 
-def fit_idf(tf_df: DataFrame, counts_col: str = "counts", num_features: int | None = None) -> DataFrame:
+def fit_idf(tf_df: DataFrame, counts_col: str = "counts", num_features: int | None = None, buckets_col: str | None = None) -> DataFrame:
     """Per-bucket inverse document frequency ``ln((n_docs + 1) / (doc_freq + 1))``.
 
     Every row counts as a document, also rows without words. One pass: each
     row contributes a marker row and one row per bucket it uses, so document
     frequencies and the document count come out of the same aggregate.
-    Returns one row per bucket ``0 .. num_features - 1``.
+    Returns one row per bucket ``0 .. num_features - 1``. With ``buckets_col``,
+    the buckets of each row's words are read instead of its counts.
     """
-    marked = tf_df.select(F.explode(F.array_union(F.array(F.lit(-1)), _nonzero_positions(F.col(counts_col)))).alias("bucket"))
+    used = F.coalesce(buckets_col, F.array().cast("array<int>")) if buckets_col else _nonzero_positions(F.col(counts_col))
+    marked = tf_df.select(F.explode(F.array_union(F.array(F.lit(-1)), used)).alias("bucket"))
     agg = marked.groupBy("bucket").count()
     counts = {r["bucket"]: r["count"] for r in agg.collect()}
     n_docs = int(counts.pop(-1, 0))
@@ -146,22 +148,32 @@ def vectorize(
     Returns the vectors (every column of ``docs`` but the content, plus
     ``features``) and the fitted model. The text is read and tokenized once:
     term counts are written to a scratch table while the weights are fitted,
-    and the vectors are lazy products of the two. With ``cache`` the counts
-    are cached instead, the vectors are cached from them, and the counts are
-    released.
+    and the vectors are lazy products of the two. With ``cache`` the vectors
+    are cached; until then, only the buckets of each row's words are, which
+    take far less room than counts for many buckets.
     """
     keep = [c for c in docs.columns if c != content_col]
     words = with_words(with_tokens(docs, content_col))
+    if cache and hasher == "sql":
+        buckets = words.select(*keep, vf.hash_buckets("words", num_features).alias("buckets")).persist(StorageLevel.MEMORY_AND_DISK)
+        idf = fit_idf(buckets, num_features=num_features, buckets_col="buckets")
+        model = FeatureModel(num_features, hasher, idf_weights(idf), idf)
+        vectors = buckets.select(*keep, vf.bucket_counts("buckets", num_features, model.weights).alias("features"))
+        return _cached_from(buckets, vectors), model
     counts = hashing_tf(words, num_features=num_features, hasher=hasher).select(*keep, "counts")
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK) if cache else written(counts, "term-counts")
     idf = fit_idf(counts, num_features=num_features)
     model = FeatureModel(num_features, hasher, idf_weights(idf), idf)
     vectors = apply_idf(counts, model.weights).select(*keep, "features")
-    if cache:
-        vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-        vectors.count()
-        counts.unpersist()
-    return vectors, model
+    return _cached_from(counts, vectors) if cache else vectors, model
+
+
+def _cached_from(source: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``vectors``, cached; the cached ``source`` that they are made from is released."""
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    vectors.count()
+    source.unpersist()
+    return vectors
 
 
 def token_statistics(words_df: DataFrame, words_col: str = "words", num_features: int = 50) -> DataFrame:

@@ -79,3 +79,17 @@ def test_wide_vectors_have_requested_width(spark):
     docs = spark.createDataFrame(DOCS, "id string, content string")
     vectors, _ = feat.vectorize(docs, num_features=1024)
     assert {len(r["features"]) for r in vectors.collect()} == {1024}
+
+
+def test_cached_vectors_are_made_from_buckets_and_equal_the_others(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "Red fox, red hen"), (2, ""), (3, None), (4, "the fox\tran past the old mill"), (4, "hen")], "id int, content string")
+    plain, plain_model = feat.vectorize(docs, num_features=1024)
+
+    def wide(*args, **kwargs):
+        raise AssertionError("counts of 1,024 numbers a row were made before the weights were known")
+
+    monkeypatch.setattr(feat, "hashing_tf", wide)
+    cached, model = feat.vectorize(docs, num_features=1024, cache=True)
+    assert model.weights == plain_model.weights
+    assert sorted(map(tuple, cached.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    cached.unpersist()
